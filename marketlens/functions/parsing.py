@@ -50,7 +50,7 @@ def parse_event_time(text: Column | str) -> Column:
 def parse_plain_decimal(text: Column | str) -> Column:
     """A double when the text is an optionally signed plain decimal, else NULL."""
     t = _col(text)
-    return F.when(t.rlike(PLAIN_DECIMAL_PATTERN), F.try_cast(t, "double"))
+    return F.when(t.rlike(PLAIN_DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marketlens.functions import text as tx
 from marketlens.functions.dates import calendar_spine, check_range, is_weekend
@@ -119,3 +120,84 @@ def bars_with_news(sessions: DataFrame, daily_news: DataFrame) -> DataFrame:
         .join(news, ["symbol", "bar_date"], "left")
     return joined.select("symbol", "bar_date", "open", "high", "low", "close", "volume",
                          F.coalesce("headline", F.lit(tx.NO_HEADLINE)).alias("headline"), "published_at")
+
+
+def calendar_days(listings: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """Every listed symbol and calendar day of [start, end], marked weekday or weekend."""
+    return (calendar_spine(listings, start, end)
+            .select("symbol", "date", F.dayofweek("date").alias("day_of_week"),
+                    is_weekend("date").alias("is_weekend")))
+
+
+def _last_session_before(keys: DataFrame, sessions: DataFrame, key_date: str,
+                         fields: tuple[str, ...] = ("open", "close")) -> DataFrame:
+    """For distinct (symbol, ``key_date``) keys: the latest bar with a close strictly before.
+
+    Keys and bars of a symbol are merged into one date-ordered sequence and
+    the last bar seen is carried forward onto each key.  Only distinct keys
+    take part, so the sequence of a symbol is bounded by the calendar however
+    many requests repeat a date; callers join the answer back on the key.
+    """
+    k = (keys.where(F.col(key_date).isNotNull()).select("symbol", F.col(key_date).alias("d")).distinct()
+         .select("symbol", "d", F.lit(0).alias("kind"), F.lit(None).cast(
+             "struct<bar_date:date," + ",".join(f"{f}:double" for f in fields) + ">").alias("bar")))
+    b = (sessions.where(F.col("close").isNotNull())
+         .select("symbol", F.col("bar_date").alias("d"), F.lit(1).alias("kind"),
+                 F.struct("bar_date", *fields).alias("bar")))
+    w = (Window.partitionBy("symbol").orderBy("d", "kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    merged = k.unionByName(b).withColumn("prev", F.last("bar", ignorenulls=True).over(w))
+    return merged.where(F.col("kind") == 0).select("symbol", F.col("d").alias(key_date), "prev")
+
+
+def asof_previous_session(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each request with its symbol's last session bar strictly before the requested date."""
+    prev = _last_session_before(requests, sessions, "predict_date")
+    return (requests.select("request_id", "symbol", "predict_date")
+            .join(prev, ["symbol", "predict_date"], "left")
+            .select("request_id", "symbol", "predict_date", F.col("prev.bar_date").alias("session_date"),
+                    F.col("prev.open").alias("open"), F.col("prev.close").alias("close")))
+
+
+def previous_close_carry(listings: DataFrame, sessions: DataFrame, start: str | dt.date,
+                         end: str | dt.date, seed: float | None = None) -> DataFrame:
+    """For every symbol and day, the last known close strictly before that day.
+
+    Bars before ``start`` are looked at too; without any, the seed (or NULL).
+    """
+    spine = calendar_spine(listings, start, end)
+    prev = _last_session_before(spine, sessions, "date", fields=("close",))
+    joined = spine.join(prev, ["symbol", "date"], "left")
+    seed_col = F.lit(seed).cast("double")
+    return joined.select("symbol", "date", F.col("prev.bar_date").alias("previous_date"),
+                         F.coalesce(F.col("prev.close"), seed_col).alias("previous_close"))
+
+
+def trading_day_resolution(requests: DataFrame) -> DataFrame:
+    """Next trading day on or after, and previous one strictly before, each requested date."""
+    from marketlens.functions.dates import next_trading_day, previous_trading_day
+    return requests.select("request_id", "predict_date",
+                           next_trading_day("predict_date").alias("next_trading_day"),
+                           previous_trading_day("predict_date").alias("previous_trading_day"))
+
+
+def forecast_request_status(requests: DataFrame, listings: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each request with the first problem found, or ``ok``.
+
+    Every check is an equi-join with a per-symbol or per-(symbol, date)
+    aggregate, so no request group is gathered into one task.
+    """
+    known = listings.select("symbol").distinct().withColumn("known", F.lit(True))
+    first_bar = sessions.groupBy("symbol").agg(F.min("bar_date").alias("first_bar"))
+    first_req = (requests.where(F.col("predict_date").isNotNull())
+                 .groupBy("symbol", "predict_date")
+                 .agg(F.min(F.struct("requested_at", "request_id")).alias("first")))
+    r = (requests.join(known, "symbol", "left").join(first_bar, "symbol", "left")
+         .join(first_req, ["symbol", "predict_date"], "left"))
+    status = (F.when(F.col("predict_date").isNull(), F.lit("missing_date"))
+              .when(F.col("known").isNull(), F.lit("unknown_symbol"))
+              .when(F.col("first_bar").isNull() | (F.col("first_bar") >= F.col("predict_date")),
+                    F.lit("no_history"))
+              .when(F.col("first.request_id") != F.col("request_id"), F.lit("repeat"))
+              .otherwise(F.lit("ok")))
+    return r.select("request_id", "symbol", "predict_date", status.alias("status"))

@@ -25,3 +25,19 @@ def sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline of the day per symbol."""
     return latest_article_per_day(read_table(spark, tables_dir, "news_responses"))
+
+
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
+
+
+def landed_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current daily interest per symbol and brand or genre series."""
+    from marketlens.operators.interest import interest_landing
+    return interest_landing(read_table(spark, tables_dir, "interest_points"),
+                            read_table(spark, tables_dir, "listings"),
+                            read_table(spark, tables_dir, "genres"))
+
+
+# The last day of the landed daily data, used as the default reporting date.
+AS_OF = "2024-12-31"

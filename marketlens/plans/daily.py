@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import align, bars, news
-from marketlens.plans.common import YEAR_END, YEAR_START, daily_news, listings, sessions
+from marketlens.operators import align, bars, cache, interest, news
+from marketlens.plans.common import (AS_OF, YEAR_END, YEAR_START, daily_news, landed_interest,
+                                     listings, sessions)
 from marketlens.sources.tables import read_table
 
 
@@ -63,3 +64,91 @@ def ohlc_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bars.missing_sessions(sessions(spark, tables_dir))
+
+
+def calendar_spine(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
+                   end_date: str = YEAR_END) -> DataFrame:
+    return align.calendar_days(listings(spark, tables_dir), start_date, end_date)
+
+
+def latest_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bars.latest_session(sessions(spark, tables_dir))
+
+
+def last_n_bars(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, n: int = 5) -> DataFrame:
+    return bars.last_n_bars(sessions(spark, tables_dir), as_of, n)
+
+
+def first_n_by_date(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return bars.first_n_by_date(sessions(spark, tables_dir), n)
+
+
+def volume_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bars.volume_zscore(sessions(spark, tables_dir))
+
+
+def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bars.summary_stats(sessions(spark, tables_dir))
+
+
+def top_volume_symbols(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return bars.top_volume_symbols(sessions(spark, tables_dir), k)
+
+
+def close_list_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bars.close_list_volatility(sessions(spark, tables_dir))
+
+
+def return_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bars.return_quantiles_approx(sessions(spark, tables_dir))
+
+
+def next_close_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bars.next_close_labels(sessions(spark, tables_dir))
+
+
+def previous_close_carry(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
+                         end_date: str = YEAR_END, seed: float | None = None) -> DataFrame:
+    return align.previous_close_carry(listings(spark, tables_dir), sessions(spark, tables_dir),
+                                      start_date, end_date, seed)
+
+
+def asof_previous_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return align.asof_previous_session(read_table(spark, tables_dir, "forecast_requests"),
+                                       sessions(spark, tables_dir))
+
+
+def trading_day_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return align.trading_day_resolution(read_table(spark, tables_dir, "forecast_requests"))
+
+
+def forecast_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return align.forecast_request_status(read_table(spark, tables_dir, "forecast_requests"),
+                                         listings(spark, tables_dir), sessions(spark, tables_dir))
+
+
+def day_cache_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cache.day_cache_load(read_table(spark, tables_dir, "day_cache"))
+
+
+def interest_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed_interest(spark, tables_dir)
+
+
+def genre_snapshot(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return interest.genre_snapshot(sessions(spark, tables_dir), landed_interest(spark, tables_dir),
+                                   read_table(spark, tables_dir, "genres"), as_of)
+
+
+def genre_allocation(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return interest.genre_allocation(listings(spark, tables_dir), sessions(spark, tables_dir),
+                                     landed_interest(spark, tables_dir),
+                                     read_table(spark, tables_dir, "genres"), as_of)
+
+
+def interest_price_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return interest.interest_price_correlation(landed_interest(spark, tables_dir), sessions(spark, tables_dir))
+
+
+def genre_interest_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return interest.genre_interest_weekly(landed_interest(spark, tables_dir))
