@@ -129,23 +129,24 @@ def training_table(indicators: DataFrame) -> DataFrame:
     return kept.select(*TRAINING_COLUMNS)
 
 
+def _split_column(test_fraction: float) -> Column:
+    latest_first = Window.partitionBy("symbol").orderBy(F.col("date").desc())
+    whole = Window.partitionBy("symbol")
+    n_test = F.floor(F.count(F.lit(1)).over(whole) * F.lit(float(test_fraction)))
+    return F.when(F.row_number().over(latest_first) <= n_test, F.lit("test")).otherwise(F.lit("train"))
+
+
 def train_test_split(training: DataFrame, test_fraction: float = 0.2) -> DataFrame:
     """Per symbol, the latest ``floor(test_fraction * n)`` rows are test, the rest train.
 
     The split depends only on dates, so it repeats exactly on any cluster.
     """
-    latest_first = Window.partitionBy("symbol").orderBy(F.col("date").desc())
-    whole = Window.partitionBy("symbol")
-    ranked = training.select("symbol", "date",
-                             F.row_number().over(latest_first).alias("rn"),
-                             F.count(F.lit(1)).over(whole).alias("n"))
-    n_test = F.floor(F.col("n") * F.lit(float(test_fraction)))
-    return ranked.select("symbol", "date",
-                         F.when(F.col("rn") <= n_test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
+    return with_split(training, test_fraction).select("symbol", "date", "split")
 
 
 def with_split(training: DataFrame, test_fraction: float = 0.2) -> DataFrame:
-    return training.join(train_test_split(training, test_fraction), ["symbol", "date"])
+    """Training rows with their ``split`` column (windows, not a self-join)."""
+    return training.withColumn("split", _split_column(test_fraction))
 
 
 def feature_scaling_stats(split_rows: DataFrame, features=FEATURES) -> DataFrame:

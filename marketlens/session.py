@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -32,6 +32,7 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -66,3 +67,13 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused sub-folder of the shared work folder."""
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut a long lineage by checkpointing into the shared work folder.
+
+    Used where several model steps read one derived table, so it is computed
+    once and a lost executor recomputes from the checkpoint, not the sources.
+    """
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
