@@ -137,12 +137,13 @@ def volume_stats(rows: DataFrame) -> DataFrame:
 def with_volume_scaled(rows: DataFrame) -> DataFrame:
     """Add ``volume_scaled`` against the whole frame's volume statistics.
 
-    The statistics are one global aggregate row, broadcast to every task.
+    The statistics are scalar subqueries over one global aggregate, computed
+    once with partial aggregation and then read by every task as constants.
     """
-    stats = F.broadcast(volume_stats(rows))
-    return (rows.crossJoin(stats)
-            .withColumn("volume_scaled", (F.col("volume") - F.col("vol_mean")) / F.col("vol_std"))
-            .drop("vol_mean", "vol_std"))
+    stats = volume_stats(rows)
+    mean = stats.select("vol_mean").scalar()
+    std = stats.select("vol_std").scalar()
+    return rows.withColumn("volume_scaled", (F.col("volume") - mean) / std)
 
 
 def volume_zscore(sessions: DataFrame) -> DataFrame:

@@ -152,3 +152,137 @@ def interest_price_correlation(spark: SparkSession, tables_dir: str) -> DataFram
 
 def genre_interest_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return interest.genre_interest_weekly(landed_interest(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the bar queries return, used by
+# the test suite to check the Spark plans over the landed tables.
+
+SESSION_BARS_SQL = """
+WITH typed AS (
+    SELECT symbol, bar_date,
+           CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+           CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+           CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+           CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+           volume, ingested_at
+    FROM daily_bars
+    WHERE dayofweek(bar_date) NOT IN (0, 6)
+), distinct_rows AS (
+    SELECT DISTINCT * FROM typed
+), ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY symbol, bar_date
+                              ORDER BY ingested_at DESC, close DESC NULLS LAST, volume DESC NULLS LAST,
+                                       open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST) AS rn,
+           count(*) OVER (PARTITION BY symbol, bar_date) AS revision_count
+    FROM distinct_rows
+)
+SELECT symbol, bar_date, open, high, low, close, volume, ingested_at, revision_count
+FROM ranked WHERE rn = 1
+"""
+
+LATEST_SESSION_SQL = f"""
+WITH sessions AS ({SESSION_BARS_SQL})
+SELECT symbol, bar_date, open, high, low, close, volume
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_date DESC) AS rn FROM sessions)
+WHERE rn = 1
+"""
+
+MISSING_SESSIONS_SQL = f"""
+WITH sessions AS ({SESSION_BARS_SQL}),
+span AS (SELECT symbol, min(bar_date) AS first_day, max(bar_date) AS last_day FROM sessions GROUP BY symbol),
+days AS (
+    SELECT symbol,
+           CAST(unnest(generate_series(CAST(first_day AS TIMESTAMP) + INTERVAL 1 DAY,
+                                       CAST(last_day AS TIMESTAMP) - INTERVAL 1 DAY,
+                                       INTERVAL 1 DAY)) AS DATE) AS missing_date
+    FROM span
+)
+SELECT d.symbol, d.missing_date
+FROM days d LEFT JOIN sessions s ON s.symbol = d.symbol AND s.bar_date = d.missing_date
+WHERE s.symbol IS NULL AND dayofweek(d.missing_date) NOT IN (0, 6)
+"""
+
+SUMMARY_STATS_SQL = f"""
+WITH sessions AS ({SESSION_BARS_SQL}),
+vals AS (
+    SELECT symbol, close, CAST(volume AS DOUBLE) AS volume,
+           CASE WHEN close IS NULL THEN NULL
+                WHEN open IS NULL OR open = 0 THEN 0.0
+                ELSE (close - open) / open * 100 END AS change_pct
+    FROM sessions
+)
+SELECT symbol, 'close' AS metric, count(close) AS n, avg(close) AS mean, stddev_samp(close) AS stddev,
+       min(close) AS min, max(close) AS max FROM vals GROUP BY symbol
+UNION ALL
+SELECT symbol, 'volume', count(volume), avg(volume), stddev_samp(volume), min(volume), max(volume)
+FROM vals GROUP BY symbol
+UNION ALL
+SELECT symbol, 'change_pct', count(change_pct), avg(change_pct), stddev_samp(change_pct),
+       min(change_pct), max(change_pct) FROM vals GROUP BY symbol
+"""
+
+OHLC_CONSISTENCY_CHECK_SQL = f"""
+WITH sessions AS ({SESSION_BARS_SQL}),
+flags AS (
+    SELECT symbol, bar_date,
+           coalesce(high < open, false) OR coalesce(high < close, false) AS high_below_body,
+           coalesce(low > open, false) OR coalesce(low > close, false) AS low_above_body,
+           coalesce(open = 0, false) AS zero_open,
+           open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL AS null_price
+    FROM sessions
+)
+SELECT * FROM flags WHERE high_below_body OR low_above_body OR zero_open OR null_price
+"""
+
+VOLUME_ZSCORE_SQL = f"""
+WITH sessions AS ({SESSION_BARS_SQL}),
+stats AS (
+    SELECT CASE WHEN avg(volume) IS NULL OR avg(volume) = 0 THEN 1000000.0 ELSE avg(volume) END AS m,
+           CASE WHEN stddev_samp(volume) IS NULL OR stddev_samp(volume) = 0 THEN 100000.0
+                ELSE stddev_samp(volume) END AS s
+    FROM sessions
+)
+SELECT symbol, bar_date, volume, (volume - m) / s AS volume_scaled FROM sessions, stats
+"""
+
+CLOSE_LIST_VOLATILITY_SQL = f"""
+WITH sessions AS ({SESSION_BARS_SQL})
+SELECT symbol, strftime(bar_date, '%Y-%m') AS month, count(close) AS n_closes,
+       CASE WHEN count(close) < 2 THEN 0.0 ELSE stddev_samp(close) END AS volatility
+FROM sessions GROUP BY symbol, strftime(bar_date, '%Y-%m')
+"""
+
+TOP_VOLUME_SYMBOLS_SQL = f"""
+WITH sessions AS ({SESSION_BARS_SQL})
+SELECT bar_date, CAST(rank AS INTEGER) AS rank, symbol, volume
+FROM (SELECT bar_date, symbol, volume,
+             row_number() OVER (PARTITION BY bar_date ORDER BY volume DESC, symbol) AS rank
+      FROM sessions WHERE volume IS NOT NULL)
+WHERE rank <= 10
+"""
+
+NEXT_CLOSE_LABELS_SQL = f"""
+WITH sessions AS ({SESSION_BARS_SQL})
+SELECT s.symbol, s.bar_date, s.close, n.close AS next_close_calendar,
+       lead(s.close) OVER (PARTITION BY s.symbol ORDER BY s.bar_date) AS next_close_session
+FROM sessions s LEFT JOIN sessions n ON n.symbol = s.symbol AND n.bar_date = s.bar_date + 1
+"""
+
+FIRST_N_BY_DATE_SQL = f"""
+WITH sessions AS ({SESSION_BARS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY bar_date, symbol) AS INTEGER) AS position,
+       symbol, bar_date, open, close, volume
+FROM sessions ORDER BY bar_date, symbol LIMIT 10
+"""
+
+LAST_N_BARS_SQL = f"""
+WITH sessions AS ({SESSION_BARS_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_date DESC) AS position
+    FROM sessions WHERE bar_date <= DATE '{AS_OF}'
+), kept AS (SELECT * FROM ranked WHERE position <= 5)
+SELECT symbol, CAST(position AS INTEGER) AS position, bar_date, open, close,
+       avg(close) OVER (PARTITION BY symbol) AS mean_close
+FROM kept
+"""

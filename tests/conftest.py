@@ -8,11 +8,17 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from marketlens.session import build_session
 
+# Collected timestamps are rendered in the process time zone; the tables hold
+# UTC instants, so the tests run in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():
