@@ -85,14 +85,16 @@ def json_number_field(v: Column, name: str, spark_type: str = "double") -> Colum
     return F.when(is_number, F.try_variant_get(v, f"$.{name}", spark_type))
 
 
-def decode_fields(value: Column | str, text_fields: Sequence[str],
+def decode_fields(payload: Column | str, text_fields: Sequence[str],
                   number_fields: Sequence[tuple[str, str]] = ()) -> list[Column]:
-    """Typed columns for a JSON object payload, one per requested field.
+    """Typed columns for a parsed JSON payload, one per requested field.
 
+    ``payload`` is a VARIANT column made by ``json_variant`` in an earlier
+    projection, so the text is parsed once per row rather than once per field.
     Returns ``[is_object, field...]`` where ``is_object`` tells a decodable
     object from truncated JSON, an array, a scalar or NULL.
     """
-    v = json_variant(value)
+    v = _col(payload)
     cols = [v.isNotNull().alias("is_object")]
     cols += [json_string_field(v, f).alias(f) for f in text_fields]
     cols += [json_number_field(v, f, t).alias(f) for f, t in number_fields]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.parsing import decode_fields, parse_event_time
+from marketlens.functions.parsing import decode_fields, json_variant, parse_event_time
 
 COORDINATES = ["topic", "kafka_partition", "msg_offset", "kafka_ts"]
 TICK_COLUMNS = COORDINATES + ["symbol", "event_time", "ts", "open", "high", "low", "close", "volume"]
@@ -31,8 +31,8 @@ def arrival() -> Column:
 
 
 def _decoded(messages: DataFrame, text_fields, number_fields) -> DataFrame:
-    cols = decode_fields("value", text_fields, number_fields)
-    out = messages.select(*COORDINATES, "value", *cols)
+    parsed = messages.select(*COORDINATES, "value", json_variant("value").alias("payload"))
+    out = parsed.select(*COORDINATES, "value", *decode_fields("payload", text_fields, number_fields))
     return (out.withColumnRenamed("timestamp", "event_time")
             .withColumn("ts", parse_event_time("event_time")))
 
