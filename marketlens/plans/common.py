@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.bars import clean_daily_bars
 from marketlens.operators.news import latest_article_per_day
+from marketlens.session import new_run_dir, shared_work_dir
 from marketlens.sources.tables import read_table
 
 # The landed daily data covers one calendar year; jobs default to all of it.
@@ -27,6 +30,17 @@ def daily_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_article_per_day(read_table(spark, tables_dir, "news_responses"))
 
 
+def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    """Where a job writes: the caller's folder, else a fresh run folder."""
+    return out_dir.rstrip("/") if out_dir else new_run_dir(spark, job)
+
+
+def stored_report_dir(spark: SparkSession, job: str, *params: str) -> str:
+    """A stable folder for a stored report, keyed by every parameter it depends on."""
+    key = hashlib.sha1("\x1f".join(map(str, params)).encode("utf-8")).hexdigest()[:20]
+    return f"{shared_work_dir(spark)}/reports/{job}/{key}"
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 

@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import align, bars, cache, interest, news
+from marketlens.functions.dates import check_range
 from marketlens.plans.common import (AS_OF, YEAR_END, YEAR_START, daily_news, landed_interest,
-                                     listings, sessions)
+                                     listings, output_dir, sessions, stored_report_dir)
+from marketlens.sources.sinks import export_csv, stored_or_computed, write_table
 from marketlens.sources.tables import read_table
 
 
-def clean_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions(spark, tables_dir)
+def clean_daily_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the vendor bars: weekend rows to ``quarantine``, current bars to ``bars``."""
+    out = output_dir(spark, "clean_daily_bars", out_dir)
+    raw = read_table(spark, tables_dir, "daily_bars")
+    write_table(bars.weekend_bar_quarantine(raw), f"{out}/quarantine")
+    return write_table(bars.clean_daily_bars(raw), f"{out}/bars")
 
 
-def article_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return news.article_landing(read_table(spark, tables_dir, "news_responses"))
+def article_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land one row per returned article as the ``articles`` table."""
+    out = output_dir(spark, "article_landing", out_dir)
+    articles = news.article_landing(read_table(spark, tables_dir, "news_responses"))
+    return write_table(articles, f"{out}/articles")
 
 
 def latest_article_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,9 +53,20 @@ def approx_distinct_headlines(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def news_impact_report(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                       end_date: str = YEAR_END) -> DataFrame:
-    return align.news_impact_report(listings(spark, tables_dir), sessions(spark, tables_dir),
-                                    daily_news(spark, tables_dir), start_date, end_date)
+                       end_date: str = YEAR_END, export_dir: str | None = None) -> DataFrame:
+    """The impact report, stored per (tables, start, end) and reused when present.
+
+    The stored table is also exported as one headered CSV file ordered by
+    symbol and date, to ``export_dir`` or beside the stored table.
+    """
+    check_range(start_date, end_date)
+    stored = stored_report_dir(spark, "news_impact_report", tables_dir, start_date, end_date)
+    report = stored_or_computed(
+        spark, f"{stored}/table",
+        lambda: align.news_impact_report(listings(spark, tables_dir), sessions(spark, tables_dir),
+                                         daily_news(spark, tables_dir), start_date, end_date))
+    export_csv(report, export_dir or f"{stored}/csv", ["symbol", "date"])
+    return report
 
 
 def training_history(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
@@ -122,28 +143,56 @@ def trading_day_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return align.trading_day_resolution(read_table(spark, tables_dir, "forecast_requests"))
 
 
-def forecast_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return align.forecast_request_status(read_table(spark, tables_dir, "forecast_requests"),
-                                         listings(spark, tables_dir), sessions(spark, tables_dir))
+def forecast_request_validation(spark: SparkSession, tables_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """Every request with its status; valid and rejected requests land apart.
 
+    One write partitioned by ``outcome`` puts ``outcome=valid`` and
+    ``outcome=rejected`` (with the reason in ``status``) in separate folders.
+    """
+    out = output_dir(spark, "forecast_request_validation", out_dir)
+    status = align.forecast_request_status(read_table(spark, tables_dir, "forecast_requests"),
+                                           listings(spark, tables_dir), sessions(spark, tables_dir))
+    outcome = F.when(F.col("status") == "ok", F.lit("valid")).otherwise(F.lit("rejected"))
+    written = write_table(status.withColumn("outcome", outcome), f"{out}/requests", ["outcome"])
+    return written.select(*status.columns)
 
-def day_cache_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cache.day_cache_load(read_table(spark, tables_dir, "day_cache"))
 
+def day_cache_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Type the cache lines into ``rows``; header and short lines go to ``quarantine``."""
+    out = output_dir(spark, "day_cache_load", out_dir)
+    lines = read_table(spark, tables_dir, "day_cache")
+    write_table(cache.cache_quarantine(lines), f"{out}/quarantine")
+    return write_table(cache.day_cache_load(lines), f"{out}/rows")
 
-def interest_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_interest(spark, tables_dir)
 
-
-def genre_snapshot(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return interest.genre_snapshot(sessions(spark, tables_dir), landed_interest(spark, tables_dir),
-                                   read_table(spark, tables_dir, "genres"), as_of)
+def interest_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the current daily interest values as the ``interest`` table."""
+    out = output_dir(spark, "interest_landing", out_dir)
+    return write_table(landed_interest(spark, tables_dir), f"{out}/interest")
 
 
-def genre_allocation(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return interest.genre_allocation(listings(spark, tables_dir), sessions(spark, tables_dir),
-                                     landed_interest(spark, tables_dir),
-                                     read_table(spark, tables_dir, "genres"), as_of)
+def genre_snapshot(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                   export_dir: str | None = None) -> DataFrame:
+    """The genre snapshot, also exported as one headered CSV file."""
+    snap = interest.genre_snapshot(sessions(spark, tables_dir), landed_interest(spark, tables_dir),
+                                   read_table(spark, tables_dir, "genres"), as_of)
+    out = output_dir(spark, "genre_snapshot", None)
+    snap = write_table(snap, f"{out}/table")
+    export_csv(snap, export_dir or f"{out}/csv", ["symbol", "genre"])
+    return snap
+
+
+def genre_allocation(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                     export_dir: str | None = None) -> DataFrame:
+    """The interest-weighted allocation, also exported as one headered CSV file."""
+    alloc = interest.genre_allocation(listings(spark, tables_dir), sessions(spark, tables_dir),
+                                      landed_interest(spark, tables_dir),
+                                      read_table(spark, tables_dir, "genres"), as_of)
+    out = output_dir(spark, "genre_allocation", None)
+    alloc = write_table(alloc, f"{out}/table")
+    export_csv(alloc, export_dir or f"{out}/csv", ["symbol", "genre"])
+    return alloc
 
 
 def interest_price_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import messages as msg
+from marketlens.plans.common import output_dir
+from marketlens.sources.sinks import write_table
 from marketlens.sources.tables import read_table
 
 
@@ -16,12 +19,28 @@ def headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "news_messages")
 
 
-def tick_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg.tick_decode(ticks(spark, tables_dir))
+def _land_decoded(decoded: DataFrame, columns: list[str], path: str) -> DataFrame:
+    """Land decoded messages in one pass: ``outcome=decoded`` and ``outcome=quarantined``.
 
+    Quarantined messages keep their coordinates and the reason; the decoded
+    folder holds the typed rows.  The topic is read once, from its earliest
+    offset, and the returned table is the decoded folder.
+    """
+    outcome = F.when(F.col("is_object"), F.lit("decoded")).otherwise(F.lit("quarantined"))
+    reason = F.when(~F.col("is_object"), F.lit(msg.NOT_AN_OBJECT))
+    landed = decoded.select(*columns, reason.alias("reason"), outcome.alias("outcome"))
+    written = write_table(landed, path, ["outcome"])
+    return written.where(F.col("outcome") == "decoded").select(*columns)
 
-def news_message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg.news_message_decode(headlines(spark, tables_dir))
+
+def tick_decode(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = output_dir(spark, "tick_decode", out_dir)
+    return _land_decoded(msg.decode_ticks(ticks(spark, tables_dir)), msg.TICK_COLUMNS, f"{out}/ticks")
+
+
+def news_message_decode(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = output_dir(spark, "news_message_decode", out_dir)
+    return _land_decoded(msg.decode_news(headlines(spark, tables_dir)), msg.NEWS_COLUMNS, f"{out}/headlines")
 
 
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,5 +59,10 @@ def minute_chart_series(spark: SparkSession, tables_dir: str, minutes: int = 60)
     return msg.minute_chart_series(ticks(spark, tables_dir), minutes)
 
 
-def minute_ohlcv_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg.minute_ohlcv_rollup(ticks(spark, tables_dir))
+def minute_ohlcv_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Minute bars over every timed tick, written as a table partitioned by UTC date."""
+    out = output_dir(spark, "minute_ohlcv_rollup", out_dir)
+    bars = msg.minute_ohlcv_rollup(ticks(spark, tables_dir))
+    path = f"{out}/minute_bars"
+    msg.write_minute_bars(bars, path)
+    return spark.read.parquet(path).select(*bars.columns)

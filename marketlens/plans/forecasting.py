@@ -18,7 +18,8 @@ from marketlens.functions.polarity import polarity
 from marketlens.operators import align, indicators, models
 from marketlens.operators.align import _last_session_before
 from marketlens.session import materialize
-from marketlens.plans.common import YEAR_END, YEAR_START, daily_news, listings, sessions
+from marketlens.plans.common import YEAR_END, YEAR_START, daily_news, listings, output_dir, sessions
+from marketlens.sources.sinks import write_table
 from marketlens.sources.tables import read_table
 
 # Default ranges: train on the year up to November, score the first December session.
@@ -31,9 +32,12 @@ MIN_TRAIN_ROWS = 10
 
 
 def indicator_table(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                    end_date: str = YEAR_END) -> DataFrame:
-    return indicators.indicator_table(listings(spark, tables_dir), sessions(spark, tables_dir),
-                                      daily_news(spark, tables_dir), start_date, end_date)
+                    end_date: str = YEAR_END, out_dir: str | None = None) -> DataFrame:
+    """The indicator table, written and read back so model steps start from storage."""
+    out = output_dir(spark, "indicator_table", out_dir)
+    table = indicators.indicator_table(listings(spark, tables_dir), sessions(spark, tables_dir),
+                                       daily_news(spark, tables_dir), start_date, end_date)
+    return write_table(table, f"{out}/indicators")
 
 
 def session_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +152,7 @@ def compare_models(split_rows: DataFrame) -> DataFrame:
 def forecast_latest(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
                     end_date: str = YEAR_END) -> DataFrame:
     """Each symbol's latest session scored with its best model, and the expected % change."""
-    ind = materialize(indicator_table(spark, tables_dir, start_date, end_date))
+    ind = indicator_table(spark, tables_dir, start_date, end_date)
     split_rows = materialize(indicators.with_split(indicators.training_table(ind)))
     scored_rows = _latest_feature_rows(ind)
     model, _ = linear_test_predictions(split_rows)
