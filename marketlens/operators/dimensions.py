@@ -1,0 +1,21 @@
+"""Small dimension tables joined to facts, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped to every executor.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  A larger dimension is
+    returned unmarked, so the join falls back to a shuffle join planned by
+    Catalyst instead of shipping an unbounded table to every executor.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
