@@ -1,0 +1,18 @@
+"""The size-checked broadcast of dimension tables."""
+
+from __future__ import annotations
+
+from marketlens.operators.dimensions import bounded_broadcast
+
+
+def test_small_dimension_is_broadcast_and_large_one_is_not(spark):
+    dim = spark.createDataFrame([("Comedy", "Adults"), ("Drama", "Adults"), ("Kids", "Children")],
+                                "genre string, audience string")
+    small = bounded_broadcast(dim, max_rows=3)
+    assert small is not dim
+    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+    assert bounded_broadcast(dim, max_rows=2) is dim
+    facts = spark.createDataFrame([("Drama", 1), ("Kids", 2), ("Kids", 3)], "genre string, n int")
+    joined = facts.join(bounded_broadcast(dim, max_rows=2), "genre")
+    assert sorted((r.genre, r.audience, r.n) for r in joined.collect()) == [
+        ("Drama", "Adults", 1), ("Kids", "Children", 2), ("Kids", "Children", 3)]
