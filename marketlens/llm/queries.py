@@ -9,16 +9,78 @@ from pyspark.sql import functions as F
 
 from marketlens.session import new_run_dir
 
-from . import packing, token_files
+from . import contamination, jaccard, language, line_spread, packing, secrets, token_files
 from .tokenizing import tokenizer_definition
 
 SEQUENCE_TOKENS = 2048
+BOILERPLATE_SITES = 10
+BOILERPLATE_CHARACTERS = 200
 
 
 def _tokenizer(name: str) -> str:
     return tokenizer_definition(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets per document: counts by kind, a digest of those found on their own, and all places as text."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    found = secrets.find_secrets(docs)
+    alone = F.filter("secrets", lambda one: one["kind"] != "linked")
+    places = lambda some: F.array_join(
+        F.transform(some, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ","
+    )
+    count = lambda kind: F.size(F.filter("secrets", lambda one: one["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in secrets.SECRETS],
+        F.sha2(places(alone).cast("binary"), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+        count("linked").alias("n_linked"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them; the rest are held out for measuring."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language.fit(docs.where(~held_out))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), language.language_of(model).alias("language"))
+    return predicted.select(
+        "doc_id", "held_out", F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score")
+    )
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose sets of 5-word shingles have a Jaccard similarity of at least 0.75."""
+    return jaccard.similar_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=5, percent=75)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in passages of benchmark items; contaminated from a twentieth of its words on."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    found = contamination.shared_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"),
+    )
+
+
+def is_contaminated() -> F.Column:
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def boilerplate_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the short lines that ten or more sources carry."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return line_spread.without_spread_lines(docs, BOILERPLATE_SITES, BOILERPLATE_CHARACTERS).select(
+        "doc_id", "source", "n_lines", "n_removed", "text"
+    )
+
+
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files and index what the files hold.
 

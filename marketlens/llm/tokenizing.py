@@ -17,6 +17,47 @@ WORD_BREAK = re.compile(r" (?<=\S )(?=\S)")
 REMEMBERED_WORDS = 1_000_000
 
 
+#: A word of Latin letters, and the marks that close it. Without U+0130, whose lower case has two characters.
+LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?]*)")
+
+#: Byte-level vocabularies write each byte as one character: printable Latin-1 as itself, the rest from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_SYMBOLS = {byte: 0x100 + k for k, byte in enumerate(sorted(set(range(256)).difference(_PRINTABLE)))}
+
+
+class WordIds(dict):
+    """Ids of words that follow a space, worked out when first asked for."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.model, self.normalizer = tokenizer, tokenizer.model, tokenizer.normalizer
+        self.marks: dict[str, bytes] = {"": b""}
+        split = tokenizer.pre_tokenizer.pre_tokenize_str(" ab,") if tokenizer.pre_tokenizer else []
+        #: Whether letters are split from marks; then a word of letters goes straight to the vocabulary's merges.
+        self.letters_apart = [piece[-2:] for piece, _ in split] == ["ab", ","]
+        self.lead = split[0][0][:-2] if self.letters_apart else ""
+
+    def encoded(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        parts = LATIN_WORD.fullmatch(word) if self.letters_apart else None
+        if not parts:
+            ids = self.encoded(" " + word)
+        elif marks := parts[2]:
+            if marks not in self.marks:
+                self.marks[marks] = self.encoded(marks)
+            ids = self[parts[1]] + self.marks[marks]
+        else:
+            form = self.normalizer.normalize_str(word) if self.normalizer else word
+            if form.isalpha():
+                symbols = form if form.isascii() else form.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+                ids = array("I", [token.id for token in self.model.tokenize(self.lead + symbols)]).tobytes()
+            else:
+                ids = self.encoded(" " + word)
+        self[word] = ids
+        return ids
+
+
 class WordTokenizer:
     """Encodes texts word by word. Its ids equal those of encoding the whole text at once.
 
@@ -28,25 +69,16 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.after_space: dict[str, bytes] = {}
-        self.at_start: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], words: set[str], prefix: str) -> None:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = list(words.difference(known))
-        for at in range(0, len(new), 4096):
-            some = new[at : at + 4096]
-            encoded = self.tokenizer.encode_batch_fast([prefix + word for word in some], add_special_tokens=False)
-            known.update((word, array("I", item.ids).tobytes()) for word, item in zip(some, encoded))
+        self.after_space = WordIds(self.tokenizer)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers; null encodes as empty."""
+        known = self.after_space
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
         pieces = [WORD_BREAK.split(text or "") for text in texts]
-        self._learn(self.at_start, {words[0] for words in pieces}, "")
-        self._learn(self.after_space, {word for words in pieces for word in words[1:]}, " ")
-        ids = self.after_space.__getitem__
-        return [self.at_start[words[0]] + b"".join(map(ids, words[1:])) for words in pieces]
+        firsts = [known.encoded(words.pop(0)) for words in pieces]
+        return [first + b"".join(map(known.__getitem__, words)) for first, words in zip(firsts, pieces)]
 
 
 @lru_cache(maxsize=2)
@@ -66,9 +98,8 @@ def encoded_batches(
         for at, text in enumerate(texts):
             size += len(text or "")
             if size >= most_characters or at + 1 == len(texts):
-                yield batch.column("doc_id").slice(start, at + 1 - start), [
-                    ids + end for ids in encoder.encode(texts[start : at + 1])
-                ]
+                encoded = [ids + end for ids in encoder.encode(texts[start : at + 1])]
+                yield batch.column("doc_id").slice(start, at + 1 - start), encoded
                 start, size = at + 1, 0
 
 
