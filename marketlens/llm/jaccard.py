@@ -8,9 +8,8 @@ put in, as long as it is one order for all sets. So candidates are found, and th
 3. In each n-gram's bucket a few nodes are leaders, and every node is paired with them. Pairs that share too few prefix
    n-grams for the similarity asked for drop out.
 4. The remaining pairs must share prefix n-grams under two more orders before their sets are compared in full.
-5. The links join nodes to components. Only pairs of nodes that still are in different components are left to be
-   compared, all of them. So a large group of near copies costs about one comparison a member, and no link between
-   components is missed.
+5. The links join nodes to groups. Only pairs of nodes in different groups are left to be compared, all of them. So a
+   large group of near copies costs a few comparisons a member, and no link between groups is missed.
 
 In every order, n-grams known to be frequent come last.
 """
@@ -30,10 +29,10 @@ from .storage import stored
 from .wordgrams import SPACE_SEPARATED, bounded_slices, mixed, shingle_sets, words_of
 
 #: N-grams known to be frequent, at most; the table goes to every task. Others count as rare: slower, never wrong.
-FREQUENT = 100_000
+FREQUENT = 200_000
 
 #: Documents of one task that must share an n-gram for it to be reported as perhaps frequent.
-LOCALLY_FREQUENT = 8
+LOCALLY_FREQUENT = 2
 
 LEADERS = 3
 _ORDERS = [np.uint64(0), np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)]
@@ -136,9 +135,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
         "node", F.explode(F.array_distinct(F.array(*[f"leader{k}" for k in range(LEADERS)]))).alias("leader")
     )
     links = verify(led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")))
-    joined = components(links)
-
-    placed = shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = shared.join(_led_groups(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed_buckets = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_rows = stored(placed.join(mixed_buckets.select("gram"), "gram", "left_semi"), "open-buckets")
     one, other = (open_rows.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "place")]) for side in "ab")
@@ -155,6 +152,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     return members.join(names, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
 
 
+def _led_groups(links: DataFrame) -> DataFrame:
+    """``node, component``: a label passed twice along the links, so nodes with one label surely are linked."""
+    both = links.union(links.select("b", "a"))
+    first = both.groupBy("a").agg(F.least("a", F.min("b")).alias("label"))
+    second = both.join(first.select(F.col("a").alias("b"), "label"), "b").groupBy("a").agg(F.min("label").alias("component"))
+    return stored(second.withColumnRenamed("a", "node"), "led-groups")
+
+
 def _shared_grams(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     """``gram, node, n, place`` of the first order's prefixes, without the n-grams that only one node has there."""
     distinct = sets.select(F.col("row").alias("node"), "n", "prefix").join(nodes, "node", "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.session import new_run_dir
 
-from . import contamination, jaccard, language, line_spread, packing, secrets, token_files
+from . import contamination, embeddings, jaccard, language, line_spread, packing, passages, secrets, token_files
 from .tokenizing import tokenizer_definition
 
 SEQUENCE_TOKENS = 2048
@@ -95,8 +95,24 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; per piece its place in its document and in its sequence."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return packed_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), digests=True)
+
+
+def packed_documents(docs: DataFrame, digests: bool) -> DataFrame:
+    """Pack ``docs``; each piece comes with its ids, or with only their checksum if ``digests`` is set."""
     pieces = packing.token_pieces(docs, _tokenizer("word_bpe_49k.json"), 0, SEQUENCE_TOKENS)
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    if digests:
+        pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     capacity = packing.Capacity(SEQUENCE_TOKENS, documents=SEQUENCE_TOKENS, attention=SEQUENCE_TOKENS**2)
-    return packing.packed(digests, capacity)
+    return packing.packed(pieces, capacity)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link embeddings of equal label with a cosine of at least 0.98 and keep one of each group."""
+    return embeddings.near_duplicates(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), 0.98)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove all 200-byte strings that occur more than once; per document what went and a digest of what is left."""
+    cleaned = passages.without_repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"), 200)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
