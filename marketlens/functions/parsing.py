@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 _FRACTION = r"(\.\d{1,6})?"
 _ZONE = r"(Z|[+-]\d{2}:\d{2})"
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}" + _FRACTION + _ZONE + "$"
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}" + _FRACTION + _ZONE + "?$"
-PLAIN_DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}" + _FRACTION + _ZONE + r"\z"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}" + _FRACTION + _ZONE + r"?\z"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?\z"
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
@@ -64,9 +64,15 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def json_variant(value: Column | str) -> Column:
-    """The payload as a VARIANT when it is a UTF-8 JSON object, else NULL."""
+    """The payload as a VARIANT when it is a UTF-8 JSON object and nothing else, else NULL.
+
+    The text is parsed as the only element of an array, so anything after the object makes it invalid.
+    """
     text = _col(value).cast("string")
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.try_variant_get(whole, "$[1]", "variant").isNull()
+    is_object = F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z")
+    return F.when(is_object & single, F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def _field_type(v: Column, name: str) -> Column:

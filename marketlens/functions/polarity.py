@@ -30,7 +30,7 @@ LEXICON: Mapping[str, float] = {
     "lawsuit": -0.5, "delay": -0.3, "delays": -0.3, "decline": -0.4, "declines": -0.4,
     "negative": -0.3, "worst": -1.0, "churn": -0.3, "slide": -0.4, "slides": -0.4,
 }
-NEGATORS: Sequence[str] = ("not", "no", "never", "without", "n't")
+NEGATORS: Sequence[str] = ("not", "no", "never", "without")
 INTENSIFIERS: Mapping[str, float] = {"very": 1.3, "extremely": 1.5, "really": 1.2, "highly": 1.3}
 NEGATION_FACTOR = -0.5
 
@@ -47,22 +47,24 @@ def polarity(text: Column | str, lexicon: Mapping[str, float] = LEXICON,
              intensifiers: Mapping[str, float] = INTENSIFIERS) -> Column:
     """Polarity in [-1, 1]; NULL or empty text scores 0.0."""
     t = F.col(text) if isinstance(text, str) else text
-    tokens = F.filter(F.split(F.lower(F.coalesce(t, F.lit(""))), r"[^\p{L}\p{N}']+"),
+    tokens = F.filter(F.split(F.lower(F.translate(F.coalesce(t, F.lit("")), "\u2019", "'")), r"[^\p{L}\p{N}']+"),
                       lambda w: w != F.lit(""))
     lex = _map_literal(lexicon)
     boost = _map_literal(intensifiers)
     negs = F.array(*[F.lit(n) for n in negators])
 
-    def word_score(word: Column, i: Column) -> Column:
-        prev = F.when(i > 0, F.get(tokens, i - 1))
-        base = F.try_element_at(lex, word)
-        factor = (F.when(F.array_contains(negs, prev), F.lit(NEGATION_FACTOR))
-                  .otherwise(F.coalesce(F.try_element_at(boost, prev), F.lit(1.0))))
-        return base * factor
+    def add(seen: Column, word: Column) -> Column:
+        previous = seen["previous"]
+        negated = F.array_contains(negs, previous) | previous.endswith("n't")
+        factor = F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(
+            F.coalesce(F.try_element_at(boost, previous), F.lit(1.0)))
+        score = F.try_element_at(lex, word) * factor
+        return F.struct(word.alias("previous"), (seen["total"] + F.coalesce(score, F.lit(0.0))).alias("total"),
+                        (seen["scored"] + score.isNotNull().cast("int")).alias("scored"))
 
-    scores = F.filter(F.transform(tokens, word_score), lambda s: s.isNotNull())
-    total = F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + s)
-    mean = F.when(F.size(scores) > 0, total / F.size(scores)).otherwise(F.lit(0.0))
+    start = F.struct(F.lit("").alias("previous"), F.lit(0.0).alias("total"), F.lit(0).alias("scored"))
+    mean = F.aggregate(tokens, start, add, lambda seen: F.when(
+        seen["scored"] > 0, seen["total"] / seen["scored"]).otherwise(F.lit(0.0)))
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), mean))
 
 

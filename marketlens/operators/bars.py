@@ -158,7 +158,7 @@ def change_pct_guarded() -> F.Column:
 def summary_stats(sessions: DataFrame) -> DataFrame:
     """Per symbol and metric: n, mean, sample stddev, min and max."""
     rows = sessions.select("symbol", F.col("close"), F.col("volume").cast("double").alias("volume"),
-                           F.when(F.col("close").isNotNull(), change_pct_guarded()).alias("change_pct"))
+                           change_pct_guarded().alias("change_pct"))
     metrics = ("close", "volume", "change_pct")
     aggs = []
     for m in metrics:

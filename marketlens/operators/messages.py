@@ -30,8 +30,15 @@ def arrival() -> Column:
     return F.struct("kafka_ts", "kafka_partition", "msg_offset")
 
 
+def later_first(prefix: str = "") -> list[Column]:
+    """Sort keys of falling arrival order: among ticks of one time the last to arrive comes first."""
+    columns = [F.unix_micros(F.col(f"{prefix}kafka_ts")), F.col(f"{prefix}kafka_partition"), F.col(f"{prefix}msg_offset")]
+    return [(-column).alias(f"later_{k}") for k, column in enumerate(columns)]
+
+
 def _decoded(messages: DataFrame, text_fields, number_fields) -> DataFrame:
-    parsed = messages.select(*COORDINATES, "value", json_variant("value").alias("payload"))
+    # Made by a generator, so that filters on the fields don't copy the parsing into themselves.
+    parsed = messages.select(*COORDINATES, "value", F.inline(F.array(F.struct(json_variant("value").alias("payload")))))
     out = parsed.select(*COORDINATES, "value", *decode_fields("payload", text_fields, number_fields))
     return (out.withColumnRenamed("timestamp", "event_time")
             .withColumn("ts", parse_event_time("event_time")))
@@ -172,12 +179,12 @@ def unique_ticks(ticks: DataFrame) -> DataFrame:
 
 def minute_ohlcv(unique: DataFrame) -> DataFrame:
     """One-minute OHLCV bars from unique ticks (open earliest, close latest by ts)."""
-    open_key = F.struct("ts", "arrival")
+    open_key = F.struct("ts", *later_first("arrival."))
     return (unique.groupBy("symbol", "minute").agg(
         F.min_by("open", open_key).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", open_key).alias("close"),
+        F.max_by("close", F.struct("ts", "arrival")).alias("close"),
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("n_ticks"))
         .select("symbol", "minute", "open", "high", "low", "close", F.col("volume").cast("bigint"), "n_ticks"))

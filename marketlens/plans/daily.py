@@ -256,8 +256,8 @@ SUMMARY_STATS_SQL = f"""
 WITH sessions AS ({SESSION_BARS_SQL}),
 vals AS (
     SELECT symbol, close, CAST(volume AS DOUBLE) AS volume,
-           CASE WHEN close IS NULL THEN NULL
-                WHEN open IS NULL OR open = 0 THEN 0.0
+           CASE WHEN open IS NULL OR open = 0 THEN 0.0
+                WHEN close IS NULL THEN NULL
                 ELSE (close - open) / open * 100 END AS change_pct
     FROM sessions
 )

@@ -76,7 +76,7 @@ def _complete(rows: DataFrame) -> DataFrame:
 def linear_test_predictions(split_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = _complete(split_rows)
     model = models.fit_least_squares(rows.where(F.col("split") == "train"), indicators.FEATURES,
-                                     "next_close", min_rows=MIN_TRAIN_ROWS)
+                                     "next_close", min_rows=MIN_TRAIN_ROWS, drop_constant=True)
     preds = models.predict_linear(rows.where(F.col("split") == "test"), model, indicators.FEATURES)
     return model, preds
 
@@ -283,7 +283,7 @@ def same_day_close_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in ["close", *SAME_DAY_FEATURES]:
         complete = complete & F.col(c).isNotNull()
     train = rows.where(complete)
-    model = models.fit_least_squares(train, SAME_DAY_FEATURES, "close")
+    model = models.fit_least_squares(train, SAME_DAY_FEATURES, "close", drop_constant=True)
     last_date = bars.groupBy("symbol").agg(F.max("bar_date").alias("bar_date"))
     last = (rows.join(last_date, ["symbol", "bar_date"])
             .withColumn("prev_sentiment", F.col("polarity")))

@@ -28,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
         builder = builder.master(master)
     conf = {
         "spark.sql.session.timeZone": UTC,
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -43,8 +44,9 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Make the session read and derive dates and minutes in UTC."""
+    """Make the session read and derive dates and minutes in UTC, and accept JSON objects that repeat a name."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -57,6 +59,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="marketlens-")
         spark.conf.set("spark.checkpoint.dir", configured)
