@@ -79,7 +79,7 @@ def test_least_squares_on_hand_built_rows(spark):
     rows += [("c", 1.0, 2.0, 3.0, 4.0)]
     df = spark.createDataFrame(rows, "g string, x double, z double, c double, y double").where("y IS NOT NULL")
     fitted = {r.g: r for r in models.fit_least_squares(df, ["x", "z", "c"], "y", group_col="g",
-                                                        min_rows=3).collect()}
+                                                        min_rows=3, drop_constant=True).collect()}
     assert set(fitted) == {"a"}
     a = fitted["a"]
     assert a.n_train == 12
