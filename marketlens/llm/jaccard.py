@@ -8,8 +8,9 @@ put in, as long as it is one order for all sets. So candidates are found, and th
 3. In each n-gram's bucket a few nodes are leaders, and every node is paired with them. Pairs that share too few prefix
    n-grams for the similarity asked for drop out.
 4. The remaining pairs must share prefix n-grams under two more orders before their sets are compared in full.
-5. The links join nodes to groups. Only pairs of nodes in different groups are left to be compared, all of them. So a
-   large group of near copies costs a few comparisons a member, and no link between groups is missed.
+5. The links join nodes to groups. Nodes of buckets that still hold several groups are paired with more leaders.
+6. Only pairs of nodes in different groups are left to be compared, all of them. So a large group of near copies costs a
+   few comparisons a member, and no link between groups is missed.
 
 In every order, n-grams known to be frequent come last.
 """
@@ -34,7 +35,9 @@ FREQUENT = 200_000
 #: Documents of one task that must share an n-gram for it to be reported as perhaps frequent.
 LOCALLY_FREQUENT = 2
 
+#: Leaders of a bucket at first, and among the nodes that are still in different groups after that.
 LEADERS = 3
+MORE_LEADERS = 16
 _ORDERS = [np.uint64(0), np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)]
 
 
@@ -128,23 +131,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     )
     verify = lambda pairs: _verified(pairs, overlaps, sets, docs, percent, words, prefix_of)
 
-    leaders = shared.groupBy("gram").agg(
-        *[F.min(F.struct(F.xxhash64("node", F.lit(k)), "node"))["node"].alias(f"leader{k}") for k in range(LEADERS)]
-    )
-    led = shared.join(leaders, "gram").select(
-        "node", F.explode(F.array_distinct(F.array(*[f"leader{k}" for k in range(LEADERS)]))).alias("leader")
-    )
-    links = verify(led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")))
-    placed = shared.join(_led_groups(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_buckets = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_rows = stored(placed.join(mixed_buckets.select("gram"), "gram", "left_semi"), "open-buckets")
-    one, other = (open_rows.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "place")]) for side in "ab")
-    reachable = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    possible = reachable * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
-    left = one.join(other, (one["gram"] == other["gram"]) & (F.col("node_a") < F.col("node_b"))
-                    & (F.col("component_a") != F.col("component_b")) & possible)
-    more = verify(left.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
-    joined = components(links.union(more))
+    tested = _led_pairs(shared.withColumn("component", F.col("node")), LEADERS)
+    links = verify(tested)
+    open_rows = _open_buckets(shared, _led_groups(links))
+    further = _led_pairs(open_rows, MORE_LEADERS).join(tested, ["a", "b"], "left_anti")
+    tested, links = tested.union(further), links.union(verify(further))
+    left = _pairs_between_groups(_open_buckets(shared, components(links)), percent).join(tested, ["a", "b"], "left_anti")
+    joined = components(links.union(verify(left)))
 
     members = sets.select("doc_id", "n", "digest", "row").join(nodes, "digest", "left").join(joined, "node", "left")
     members = stored(members.withColumn("component", F.coalesce("component", "node", "row")).select("doc_id", "n", "component"), "members")
@@ -152,6 +145,39 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     return members.join(names, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
 
 
+def _led_pairs(rows: DataFrame, count: int) -> DataFrame:
+    """``a, b``: each node with up to ``count`` leaders of each of its buckets that are in other groups.
+
+    Leaders have the least hashes of the bucket, so buckets with much the same nodes have much the same leaders.
+    """
+    leader = lambda k: F.min(F.struct(F.xxhash64("node", F.lit(k)), F.struct("node", "component").alias("of")))["of"]
+    leaders = rows.groupBy("gram").agg(F.array_distinct(F.array(*[leader(k) for k in range(count)])).alias("leaders"))
+    led = rows.join(leaders, "gram").select("node", "component", F.explode("leaders").alias("leader"))
+    pairs = led.where(F.col("component") != F.col("leader.component")).select(
+        F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")
+    )
+    return stored(pairs.distinct(), "led-pairs")
+
+
+def _open_buckets(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``shared`` with their ``component``, from those n-grams that nodes of several groups have."""
+    placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return stored(placed.join(several.select("gram"), "gram", "left_semi"), "open-buckets")
+
+
+def _pairs_between_groups(rows: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: all pairs of nodes that share an n-gram, are in different groups and can be similar enough."""
+    one, other = (
+        rows.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "place")]) for side in "ab"
+    )
+    apart = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+    reachable = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    possible = reachable * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
+    pairs = one.join(other, (one["gram"] == other["gram"]) & apart & possible)
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def _led_groups(links: DataFrame) -> DataFrame:
     """``node, component``: a label passed twice along the links, so nodes with one label surely are linked."""
     both = links.union(links.select("b", "a"))
@@ -176,7 +202,7 @@ def _verified(pairs, overlaps, sets, docs, percent, words, prefix_of) -> DataFra
     beyond = F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
     close = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     pairs = stored(
-        pairs.where("a <> b").distinct().join(one, "a").join(other, "b")
+        pairs.join(one, "a").join(other, "b")
         .where(close & (F.size(F.array_intersect("grams_a", "grams_b")) + beyond >= needed))
         .select("a", "b", "n_a", "n_b"),
         "candidates",
