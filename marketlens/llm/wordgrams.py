@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def bounded_slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+def bounded_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Runs of whole texts of about ``most_bytes``, each with the index of its first text."""
     sizes = np.diff(text_bytes(texts)[1])
     groups = (np.cumsum(sizes) - sizes) // most_bytes
@@ -64,6 +65,14 @@ def bounded_slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple
         yield int(start), texts.slice(start, end - start)
 
 
+@lru_cache(maxsize=4)
+def _powers(base: np.uint64, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base``."""
+    powers = np.full(size, base)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
 def words_of(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """Split and hash the words of every text; no word spans two texts."""
     data, offsets = text_bytes(texts)
@@ -78,14 +87,10 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     opens[joined] = closes[joined] = True
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
     with np.errstate(over="ignore"):
-        powers = np.full(len(data) + 1, _RADIX)
-        powers[:1] = 1
-        np.multiply.accumulate(powers, out=powers)
+        size = 1 << len(data).bit_length()
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * powers[:-1], out=sums[1:])
-        powers[1:] = _RADIX_INVERSE
-        np.multiply.accumulate(powers, out=powers)
-        hashes = mixed((sums[ends] - sums[starts]) * powers[starts] + (ends - starts).astype(np.uint64))
+        np.cumsum(_BYTE_VALUES[data] * _powers(_RADIX, size)[: len(data)], out=sums[1:])
+        hashes = mixed((sums[ends] - sums[starts]) * _powers(_RADIX_INVERSE, size)[starts] + (ends - starts).astype(np.uint64))
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
