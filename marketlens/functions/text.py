@@ -9,6 +9,8 @@ defaults below are the rule sets the reports are defined with.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,14 +51,12 @@ def is_missing(text: Column | str) -> Column:
 
 def words_present(lowered: Column, words: Sequence[str]) -> Column:
     """The words of ``words`` found in ``lowered``, in list order."""
-    return F.filter(F.array(*[F.lit(w) for w in words]), lambda w: lowered.contains(w))
+    return F.array_compact(F.array(*[F.when(lowered.contains(w), F.lit(w)) for w in words]))
 
 
 def hit_count(lowered: Column, words: Sequence[str]) -> Column:
     """Number of distinct words of ``words`` found in ``lowered``."""
-    if not words:
-        return F.lit(0)
-    return F.size(words_present(lowered, words))
+    return reduce(add, [lowered.contains(w).cast("int") for w in words], F.lit(0))
 
 
 def _compare(lowered: Column, positive: Sequence[str], negative: Sequence[str]) -> Column:
@@ -89,16 +89,14 @@ def first_match_label(text: Column | str, rules: Sequence[tuple[Sequence[str], s
     lowered = F.lower(t)
     expr = F.when(is_missing(t), F.lit(missing))
     for words, label in rules:
-        expr = expr.when(F.size(words_present(lowered, words)) > 0, F.lit(label))
+        expr = expr.when(reduce(or_, [lowered.contains(w) for w in words], F.lit(False)), F.lit(label))
     return expr.otherwise(F.lit(default))
 
 
 def infer_genre(text: Column | str, genre_words: Sequence[str] = GENRE_WORDS) -> Column:
     """First genre word present, capitalised; Other if none; Unknown when missing."""
     t = _col(text)
-    first = F.get(words_present(F.lower(t), genre_words), 0)
-    return (F.when(is_missing(t), F.lit("Unknown"))
-            .otherwise(F.coalesce(F.initcap(first), F.lit("Other"))))
+    return first_match_label(t, [([w], w.title()) for w in genre_words], "Other")
 
 
 def infer_audience(text: Column | str, youth_words: Sequence[str] = YOUTH_WORDS,

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import align, bars, cache, interest, news
 from marketlens.functions.dates import check_range
-from marketlens.plans.common import (AS_OF, YEAR_END, YEAR_START, daily_news, landed_interest,
-                                     listings, output_dir, sessions, stored_report_dir)
+from marketlens.plans.common import (daily_news, date_range, landed_interest, listings,
+                                     newest_day, output_dir, sessions, stored_report_dir)
 from marketlens.sources.sinks import export_csv, stored_or_computed, write_table
 from marketlens.sources.tables import read_table
 
@@ -52,13 +52,14 @@ def approx_distinct_headlines(spark: SparkSession, tables_dir: str) -> DataFrame
     return news.approx_distinct_headlines(read_table(spark, tables_dir, "news_responses"))
 
 
-def news_impact_report(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                       end_date: str = YEAR_END, export_dir: str | None = None) -> DataFrame:
+def news_impact_report(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                       end_date: str | None = None, export_dir: str | None = None) -> DataFrame:
     """The impact report, stored per (tables, start, end) and reused when present.
 
     The stored table is also exported as one headered CSV file ordered by
     symbol and date, to ``export_dir`` or beside the stored table.
     """
+    start_date, end_date = date_range(spark, tables_dir, start_date, end_date)
     check_range(start_date, end_date)
     stored = stored_report_dir(spark, "news_impact_report", tables_dir, start_date, end_date)
     report = stored_or_computed(
@@ -69,8 +70,9 @@ def news_impact_report(spark: SparkSession, tables_dir: str, start_date: str = Y
     return report
 
 
-def training_history(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                     end_date: str = YEAR_END) -> DataFrame:
+def training_history(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                     end_date: str | None = None) -> DataFrame:
+    start_date, end_date = date_range(spark, tables_dir, start_date, end_date)
     return align.training_history(listings(spark, tables_dir), sessions(spark, tables_dir),
                                    daily_news(spark, tables_dir), start_date, end_date)
 
@@ -87,8 +89,9 @@ def missing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bars.missing_sessions(sessions(spark, tables_dir))
 
 
-def calendar_spine(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                   end_date: str = YEAR_END) -> DataFrame:
+def calendar_spine(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                   end_date: str | None = None) -> DataFrame:
+    start_date, end_date = date_range(spark, tables_dir, start_date, end_date)
     return align.calendar_days(listings(spark, tables_dir), start_date, end_date)
 
 
@@ -96,7 +99,8 @@ def latest_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bars.latest_session(sessions(spark, tables_dir))
 
 
-def last_n_bars(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, n: int = 5) -> DataFrame:
+def last_n_bars(spark: SparkSession, tables_dir: str, as_of: str | None = None, n: int = 5) -> DataFrame:
+    as_of = newest_day(spark, tables_dir, as_of)
     return bars.last_n_bars(sessions(spark, tables_dir), as_of, n)
 
 
@@ -128,8 +132,9 @@ def next_close_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bars.next_close_labels(sessions(spark, tables_dir))
 
 
-def previous_close_carry(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                         end_date: str = YEAR_END, seed: float | None = None) -> DataFrame:
+def previous_close_carry(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                         end_date: str | None = None, seed: float | None = None) -> DataFrame:
+    start_date, end_date = date_range(spark, tables_dir, start_date, end_date)
     return align.previous_close_carry(listings(spark, tables_dir), sessions(spark, tables_dir),
                                       start_date, end_date, seed)
 
@@ -172,9 +177,10 @@ def interest_landing(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return write_table(landed_interest(spark, tables_dir), f"{out}/interest")
 
 
-def genre_snapshot(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+def genre_snapshot(spark: SparkSession, tables_dir: str, as_of: str | None = None,
                    export_dir: str | None = None) -> DataFrame:
     """The genre snapshot, also exported as one headered CSV file."""
+    as_of = newest_day(spark, tables_dir, as_of)
     snap = interest.genre_snapshot(sessions(spark, tables_dir), landed_interest(spark, tables_dir),
                                    read_table(spark, tables_dir, "genres"), as_of)
     out = output_dir(spark, "genre_snapshot", None)
@@ -183,9 +189,10 @@ def genre_snapshot(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
     return snap
 
 
-def genre_allocation(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+def genre_allocation(spark: SparkSession, tables_dir: str, as_of: str | None = None,
                      export_dir: str | None = None) -> DataFrame:
     """The interest-weighted allocation, also exported as one headered CSV file."""
+    as_of = newest_day(spark, tables_dir, as_of)
     alloc = interest.genre_allocation(listings(spark, tables_dir), sessions(spark, tables_dir),
                                       landed_interest(spark, tables_dir),
                                       read_table(spark, tables_dir, "genres"), as_of)
@@ -329,7 +336,7 @@ LAST_N_BARS_SQL = f"""
 WITH sessions AS ({SESSION_BARS_SQL}),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_date DESC) AS position
-    FROM sessions WHERE bar_date <= DATE '{AS_OF}'
+    FROM sessions
 ), kept AS (SELECT * FROM ranked WHERE position <= 5)
 SELECT symbol, CAST(position AS INTEGER) AS position, bar_date, open, close,
        avg(close) OVER (PARTITION BY symbol) AS mean_close

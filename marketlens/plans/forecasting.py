@@ -18,22 +18,20 @@ from marketlens.functions.polarity import polarity
 from marketlens.operators import align, indicators, models
 from marketlens.operators.align import _last_session_before
 from marketlens.session import materialize
-from marketlens.plans.common import YEAR_END, YEAR_START, daily_news, listings, output_dir, sessions
+from marketlens.plans.common import (daily_news, date_range, feature_day, listings, output_dir, sessions,
+                                     training_range)
 from marketlens.sources.sinks import write_table
 from marketlens.sources.tables import read_table
 
-# Default ranges: train on the year up to November, score the first December session.
-TRAIN_START = "2024-01-01"
-TRAIN_END = "2024-11-29"
-FEATURE_DATE = "2024-12-02"
 NEXT_CLOSE_FEATURES = ["sentiment_score", "price_close", "price_open"]
 SAME_DAY_FEATURES = ["open", "high", "low", "volume", "prev_sentiment"]
 MIN_TRAIN_ROWS = 10
 
 
-def indicator_table(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                    end_date: str = YEAR_END, out_dir: str | None = None) -> DataFrame:
+def indicator_table(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                    end_date: str | None = None, out_dir: str | None = None) -> DataFrame:
     """The indicator table, written and read back so model steps start from storage."""
+    start_date, end_date = date_range(spark, tables_dir, start_date, end_date)
     out = output_dir(spark, "indicator_table", out_dir)
     table = indicators.indicator_table(listings(spark, tables_dir), sessions(spark, tables_dir),
                                        daily_news(spark, tables_dir), start_date, end_date)
@@ -44,25 +42,25 @@ def session_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.session_indicators(sessions(spark, tables_dir))
 
 
-def training_table(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                   end_date: str = YEAR_END) -> DataFrame:
+def training_table(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                   end_date: str | None = None) -> DataFrame:
     return indicators.training_table(indicator_table(spark, tables_dir, start_date, end_date))
 
 
-def train_test_split(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                     end_date: str = YEAR_END, test_fraction: float = 0.2) -> DataFrame:
+def train_test_split(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                     end_date: str | None = None, test_fraction: float = 0.2) -> DataFrame:
     return indicators.train_test_split(training_table(spark, tables_dir, start_date, end_date), test_fraction)
 
 
-def split_training(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                   end_date: str = YEAR_END, test_fraction: float = 0.2) -> DataFrame:
+def split_training(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                   end_date: str | None = None, test_fraction: float = 0.2) -> DataFrame:
     """Training rows with their split, materialised once for the model jobs."""
     rows = training_table(spark, tables_dir, start_date, end_date)
     return materialize(indicators.with_split(rows, test_fraction))
 
 
-def feature_scaling_stats(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                          end_date: str = YEAR_END) -> DataFrame:
+def feature_scaling_stats(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                          end_date: str | None = None) -> DataFrame:
     return indicators.feature_scaling_stats(split_training(spark, tables_dir, start_date, end_date))
 
 
@@ -91,8 +89,8 @@ def _model_report(model: DataFrame, split_rows: DataFrame, preds: DataFrame) ->
                     "rmse", "mae"))
 
 
-def linear_indicator_model(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                           end_date: str = YEAR_END) -> DataFrame:
+def linear_indicator_model(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                           end_date: str | None = None) -> DataFrame:
     return linear_report(split_training(spark, tables_dir, start_date, end_date))
 
 
@@ -110,15 +108,17 @@ def _forest_rows(split_rows: DataFrame, latest: DataFrame | None = None) -> Data
     return rows
 
 
-def forest_indicator_model(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                           end_date: str = YEAR_END) -> DataFrame:
+def forest_indicator_model(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                           end_date: str | None = None) -> DataFrame:
     """Per symbol: a 50-tree forest of next close, with its error on the test rows."""
     return forest_report(split_training(spark, tables_dir, start_date, end_date))
 
 
-def forest_report(split_rows: DataFrame) -> DataFrame:
+def forest_report(split_rows: DataFrame, preds: DataFrame | None = None) -> DataFrame:
+    """Per symbol: the forest's error on the test rows, from ``preds`` if the forests are fitted already."""
     rows = _forest_rows(split_rows)
-    preds = models.forest_predictions(rows, indicators.FEATURES, "next_close", min_train=MIN_TRAIN_ROWS)
+    if preds is None:
+        preds = models.forest_predictions(rows, indicators.FEATURES, "next_close", min_train=MIN_TRAIN_ROWS)
     actual = rows.where(F.col("role") == "test").select("symbol", "date", "next_close")
     scored = preds.join(actual, ["symbol", "date"])
     n_train = rows.groupBy("symbol").agg(F.count_if(F.col("role") == "train").alias("n_train"),
@@ -128,16 +128,16 @@ def forest_report(split_rows: DataFrame) -> DataFrame:
             .select("symbol", "n_train", "n_test", "rmse", "mae"))
 
 
-def model_comparison(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                     end_date: str = YEAR_END) -> DataFrame:
+def model_comparison(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                     end_date: str | None = None) -> DataFrame:
     """Per symbol: both test RMSEs and the chosen model (the forest wins ties)."""
     return compare_models(split_training(spark, tables_dir, start_date, end_date))
 
 
-def compare_models(split_rows: DataFrame) -> DataFrame:
+def compare_models(split_rows: DataFrame, forest_predictions: DataFrame | None = None) -> DataFrame:
     lin = linear_report(split_rows).select(
         "symbol", F.col("n_train"), F.col("rmse").alias("linear_rmse"), F.col("mae").alias("linear_mae"))
-    forest = forest_report(split_rows).select(
+    forest = forest_report(split_rows, forest_predictions).select(
         "symbol", F.col("rmse").alias("forest_rmse"), F.col("mae").alias("forest_mae"))
     both = lin.join(forest, "symbol", "full")
     best = (F.when(F.col("forest_rmse").isNull() & F.col("linear_rmse").isNull(), F.lit(None))
@@ -149,8 +149,8 @@ def compare_models(split_rows: DataFrame) -> DataFrame:
                        best.alias("best_model")).where(F.col("best_model").isNotNull())
 
 
-def forecast_latest(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                    end_date: str = YEAR_END) -> DataFrame:
+def forecast_latest(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                    end_date: str | None = None) -> DataFrame:
     """Each symbol's latest session scored with its best model, and the expected % change."""
     ind = indicator_table(spark, tables_dir, start_date, end_date)
     split_rows = materialize(indicators.with_split(indicators.training_table(ind)))
@@ -160,9 +160,10 @@ def forecast_latest(spark: SparkSession, tables_dir: str, start_date: str = YEAR
     forest_in = _forest_rows(split_rows, scored_rows.select(
         "symbol", "date", F.lit("latest").alias("role"), *indicators.FEATURES,
         F.lit(None).cast("double").alias("next_close")))
-    forest = (models.forest_predictions(forest_in, indicators.FEATURES, "next_close", min_train=MIN_TRAIN_ROWS)
-              .where(F.col("role") == "latest").select("symbol", F.col("prediction").alias("forest_forecast")))
-    choice = compare_models(split_rows).select("symbol", "best_model")
+    predicted = materialize(
+        models.forest_predictions(forest_in, indicators.FEATURES, "next_close", min_train=MIN_TRAIN_ROWS))
+    forest = predicted.where(F.col("role") == "latest").select("symbol", F.col("prediction").alias("forest_forecast"))
+    choice = compare_models(split_rows, predicted.where(F.col("role") == "test").drop("role")).select("symbol", "best_model")
     out = (scored_rows.select("symbol", "date", "close").join(choice, "symbol")
            .join(lin.select("symbol", "linear_forecast"), "symbol", "left").join(forest, "symbol", "left"))
     forecast = F.when(F.col("best_model") == "forest", F.col("forest_forecast")).otherwise(F.col("linear_forecast"))
@@ -182,8 +183,9 @@ def _latest_feature_rows(ind: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- next-close forecasts
 
-def next_close_training_rows(spark: SparkSession, tables_dir: str, train_start: str,
-                             train_end: str) -> DataFrame:
+def next_close_training_rows(spark: SparkSession, tables_dir: str, train_start: str | None,
+                             train_end: str | None) -> DataFrame:
+    train_start, train_end = training_range(spark, tables_dir, train_start, train_end)
     hist = align.training_history(listings(spark, tables_dir), sessions(spark, tables_dir),
                                   daily_news(spark, tables_dir), train_start, train_end)
     w = Window.partitionBy("symbol").orderBy("date")
@@ -194,15 +196,16 @@ def next_close_training_rows(spark: SparkSession, tables_dir: str, train_start:
                       & F.col("price_open").isNotNull())
 
 
-def next_close_model(spark: SparkSession, tables_dir: str, train_start: str = TRAIN_START,
-                     train_end: str = TRAIN_END) -> DataFrame:
+def next_close_model(spark: SparkSession, tables_dir: str, train_start: str | None = None,
+                     train_end: str | None = None) -> DataFrame:
     rows = next_close_training_rows(spark, tables_dir, train_start, train_end)
     return models.fit_least_squares(rows, NEXT_CLOSE_FEATURES, "next_close")
 
 
-def next_close_forecast(spark: SparkSession, tables_dir: str, train_start: str = TRAIN_START,
-                        train_end: str = TRAIN_END, feature_date: str = FEATURE_DATE) -> DataFrame:
+def next_close_forecast(spark: SparkSession, tables_dir: str, train_start: str | None = None,
+                        train_end: str | None = None, feature_date: str | None = None) -> DataFrame:
     """Per symbol: fit next close on sentiment, close and open; score one day's report row."""
+    feature_date = feature_day(spark, tables_dir, feature_date)
     model = next_close_model(spark, tables_dir, train_start, train_end)
     report = align.news_impact_report(listings(spark, tables_dir), sessions(spark, tables_dir),
                                       daily_news(spark, tables_dir), feature_date, feature_date)
@@ -215,8 +218,8 @@ def next_close_forecast(spark: SparkSession, tables_dir: str, train_start: str =
                     "sentiment", "price_open", "price_close", "forecast", "n_train"))
 
 
-def unmodelled_symbols(spark: SparkSession, tables_dir: str, train_start: str = TRAIN_START,
-                       train_end: str = TRAIN_END) -> DataFrame:
+def unmodelled_symbols(spark: SparkSession, tables_dir: str, train_start: str | None = None,
+                       train_end: str | None = None) -> DataFrame:
     """Listed symbols without a next-close model, with the training row count."""
     rows = next_close_training_rows(spark, tables_dir, train_start, train_end)
     counts = rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -228,8 +231,8 @@ def unmodelled_symbols(spark: SparkSession, tables_dir: str, train_start: str =
                     .otherwise(F.lit("no unique solution")).alias("reason")))
 
 
-def next_session_forecast(spark: SparkSession, tables_dir: str, train_start: str = TRAIN_START,
-                          train_end: str = TRAIN_END) -> DataFrame:
+def next_session_forecast(spark: SparkSession, tables_dir: str, train_start: str | None = None,
+                          train_end: str | None = None) -> DataFrame:
     """Answer each forecast request from the last session strictly before its date."""
     model = next_close_model(spark, tables_dir, train_start, train_end)
     requests = read_table(spark, tables_dir, "forecast_requests").where(F.col("predict_date").isNotNull())
@@ -251,8 +254,8 @@ def next_session_forecast(spark: SparkSession, tables_dir: str, train_start: str
                          "session_date", "sentiment", "forecast")
 
 
-def prediction_vs_actual(spark: SparkSession, tables_dir: str, train_start: str = TRAIN_START,
-                         train_end: str = TRAIN_END, feature_date: str = FEATURE_DATE) -> DataFrame:
+def prediction_vs_actual(spark: SparkSession, tables_dir: str, train_start: str | None = None,
+                         train_end: str | None = None, feature_date: str | None = None) -> DataFrame:
     fc = next_close_forecast(spark, tables_dir, train_start, train_end, feature_date)
     actual = sessions(spark, tables_dir).select("symbol", F.col("bar_date").alias("target_date"),
                                                 F.col("close").alias("actual_close"))
@@ -261,8 +264,8 @@ def prediction_vs_actual(spark: SparkSession, tables_dir: str, train_start: str
                     (F.col("forecast") - F.col("actual_close")).alias("error")))
 
 
-def regression_metrics(spark: SparkSession, tables_dir: str, train_start: str = TRAIN_START,
-                       train_end: str = TRAIN_END, feature_date: str = FEATURE_DATE) -> DataFrame:
+def regression_metrics(spark: SparkSession, tables_dir: str, train_start: str | None = None,
+                       train_end: str | None = None, feature_date: str | None = None) -> DataFrame:
     pva = prediction_vs_actual(spark, tables_dir, train_start, train_end, feature_date)
     return models.error_metrics(pva, "forecast", "actual_close")
 
@@ -294,9 +297,10 @@ def same_day_close_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.date_add("bar_date", 1).alias("forecast_date"), "polarity", "forecast", "n_train"))
 
 
-def sentiment_rows(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                   end_date: str = YEAR_END) -> DataFrame:
+def sentiment_rows(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                   end_date: str | None = None) -> DataFrame:
     """History rows with a real headline and their open-to-close % change."""
+    start_date, end_date = date_range(spark, tables_dir, start_date, end_date)
     hist = align.training_history(listings(spark, tables_dir), sessions(spark, tables_dir),
                                   daily_news(spark, tables_dir), start_date, end_date)
     rows = hist.where(F.col("headline").isNotNull()
@@ -305,15 +309,15 @@ def sentiment_rows(spark: SparkSession, tables_dir: str, start_date: str = YEAR_
     return rows.withColumn("price_change_pct", F.when(o != 0, (c - o) / o * 100))
 
 
-def sentiment_patterns(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                       end_date: str = YEAR_END) -> DataFrame:
+def sentiment_patterns(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                       end_date: str | None = None) -> DataFrame:
     return (sentiment_rows(spark, tables_dir, start_date, end_date).groupBy("symbol", "sentiment")
             .agg(F.avg("price_change_pct").alias("avg_price_change_pct"),
                  F.count(F.lit(1)).alias("num_days")))
 
 
-def sentiment_hit_rate(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                       end_date: str = YEAR_END) -> DataFrame:
+def sentiment_hit_rate(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                       end_date: str | None = None) -> DataFrame:
     rows = sentiment_rows(spark, tables_dir, start_date, end_date)
     s, pct = F.col("sentiment"), F.col("price_change_pct")
     agg = rows.groupBy("symbol").agg(
@@ -325,8 +329,8 @@ def sentiment_hit_rate(spark: SparkSession, tables_dir: str, start_date: str = Y
         F.when(F.col("neg") == 0, F.lit(0.0)).otherwise(F.col("neg_down") * 100.0 / F.col("neg")).alias("negative_down_pct"))
 
 
-def sentiment_distribution(spark: SparkSession, tables_dir: str, start_date: str = YEAR_START,
-                           end_date: str = YEAR_END) -> DataFrame:
+def sentiment_distribution(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                           end_date: str | None = None) -> DataFrame:
     ind = indicator_table(spark, tables_dir, start_date, end_date).where(F.col("headline").isNotNull())
     return (ind.groupBy(tx.keyword_sentiment("headline").alias("sentiment"))
             .agg(F.count(F.lit(1)).alias("n_days"))
