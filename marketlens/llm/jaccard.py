@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import stored
+from .storage import bound_batches, stored
 from .wordgrams import SPACE_SEPARATED, bounded_slices, mixed, shingle_sets, words_of
 
 #: N-grams known to be frequent, at most; the table goes to every task. Others count as rare: slower, never wrong.
@@ -57,7 +57,7 @@ def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
                 for grams in shingle_sets(words_of(texts, SPACE_SEPARATED), words):
                     held.append(grams)
                     size += len(grams)
-                if size > 4_000_000:
+                if size > 2_000_000:
                     yield frequent()
                     held, size = [], 0
         if held:
@@ -112,6 +112,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     are linked like other equal texts; rows without an id take part, and their component's name is null only if none
     of its rows has one.
     """
+    bound_batches(docs.sparkSession)
     frequent = _frequent(docs, words)
     arrays = (pa.list_(pa.int64()), "array<long>")
     prefix_of = lambda order: (lambda grams: _prefix(grams, frequent, order, percent).view(np.int64), *arrays)

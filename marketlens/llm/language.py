@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .storage import bound_batches
 from .wordgrams import bounded_slices, text_bytes
 
 ORDER = 3
@@ -62,6 +63,7 @@ def fit(docs: DataFrame, per_language: int = 2000, alphabet: int = 40) -> Langua
     The sample is bounded by ``per_language`` expected documents. ``alphabet`` - 1 frequent bytes get their own symbol.
     What reaches the driver is bounded by ``alphabet ** 4`` counts a language.
     """
+    bound_batches(docs.sparkSession)
     sample = _samples(docs, per_language)
 
     def bytes_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

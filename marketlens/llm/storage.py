@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import new_run_dir
 
 
+#: Bytes of rows handed to a Python worker at a time; buffers on both sides of the exchange grow with it.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand rows to Python workers in small batches, so that long texts do not add up in an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` once as Parquet under ``spark.checkpoint.dir`` and read them back.
 
     Later steps start from the files, so a lost executor costs no earlier step.
     """
+    bound_batches(rows.sparkSession)
     path = new_run_dir(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

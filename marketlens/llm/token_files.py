@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .storage import bound_batches
 from .tokenizing import encoded_batches, word_tokenizer
 
 NO_ID = np.iinfo(np.int64).min
@@ -65,6 +66,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, out_dir: st
             }
         )
 
+    bound_batches(docs.sparkSession)
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
     shards = ordered.sortWithinPartitions("doc_id").mapInArrow(write, _SHARD)
     shards.write.parquet(f"{out_dir}/shards")

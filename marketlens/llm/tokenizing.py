@@ -14,7 +14,7 @@ import pyarrow as pa
 WORD_BREAK = re.compile(r" (?<=\S )(?=\S)")
 
 #: Words remembered by each Python worker before it starts afresh; about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 #: A word of Latin letters, and the marks that close it. Without U+0130, whose lower case has two characters.
