@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from marketlens.llm import contamination, jaccard, language, line_spread, packing, queries
 from marketlens.llm.storage import stored
 
+#: Lines up to this length go before near duplicates are grouped, longer ones after. Near copies from many sources share
+#: their long lines, and would be left as unlike fragments if those went first.
+SHORT_LINE = 200
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that are written in some language: those without text or letters go."""
@@ -20,18 +24,24 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return rows.where(F.col("language.lang") != language.UNDETERMINED).select("document.*")
 
 
-def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove short lines that many sources carry, and documents that were nothing else."""
-    cleaned = line_spread.without_spread_lines(docs, queries.BOILERPLATE_SITES, queries.BOILERPLATE_CHARACTERS)
+def _without_spread_lines(docs: DataFrame, max_characters: int | None = None) -> DataFrame:
+    """Remove lines that many sources carry, and documents that were nothing else."""
+    cleaned = line_spread.without_spread_lines(docs, queries.BOILERPLATE_SITES, max_characters)
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Remove the short lines that many sources carry."""
+    return _without_spread_lines(docs, SHORT_LINE)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, without lines that many sources still carry."""
     groups = jaccard.similar_documents(docs)
     copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    single = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _without_spread_lines(stored(single, "single-documents"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removal of boilerplate lines: short lines that many different sites carry.
+"""Removal of boilerplate lines: lines that many different sites carry.
 
 How many distinct sites carry a line is estimated from HyperLogLog sketches, one per line hash, merged by aggregation.
 Lines whose estimate is too near the threshold to be sure get an exact distinct count.
@@ -22,14 +22,17 @@ def _visible(line: F.Column) -> F.Column:
     return F.trim(F.regexp_replace(line, "\r$", ""))
 
 
-def _keyed_lines(docs: DataFrame, max_characters: int) -> DataFrame:
+def _keyed_lines(docs: DataFrame, max_characters: int | None) -> DataFrame:
     """``doc_id, source, line_key`` of every line that could be boilerplate. Lines equal but for outer blanks share a key."""
     lines = docs.select("doc_id", "source", F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.withColumn("line", _visible(F.col("line")))
-    return lines.where(F.length("line").between(1, max_characters)).select("doc_id", "source", F.md5("line").alias("line_key"))
+    lines = lines.where(F.col("line") != "")
+    if max_characters is not None:
+        lines = lines.where(F.length("line") <= max_characters)
+    return lines.select("doc_id", "source", F.md5("line").alias("line_key"))
 
 
-def spread_lines(docs: DataFrame, min_sites: int, max_characters: int) -> DataFrame:
+def spread_lines(docs: DataFrame, min_sites: int, max_characters: int | None = None) -> DataFrame:
     """Lines carried by at least ``min_sites`` distinct sources: ``line_key, first_doc``, the smallest id that has it."""
     lines = _keyed_lines(docs, max_characters)
     sketches = lines.groupBy("line_key").agg(
@@ -45,14 +48,13 @@ def spread_lines(docs: DataFrame, min_sites: int, max_characters: int) -> DataFr
     )
 
 
-def without_spread_lines(docs: DataFrame, min_sites: int, max_characters: int) -> DataFrame:
+def without_spread_lines(docs: DataFrame, min_sites: int, max_characters: int | None = None) -> DataFrame:
     """Remove boilerplate lines from ``text``; adds ``n_lines`` and ``n_removed`` and keeps every row and other column.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``. A line of 1 to ``max_characters`` characters that at least
-    ``min_sites`` distinct sources carry is removed wherever it stands, except in the document with the smallest id among
-    those that have it, so the corpus loses no line altogether. Longer lines are prose, whose copies are a matter of
-    whole documents. A null text stays null and has no lines; a null source is no site. Rows that share an id lose the
-    same lines.
+    ``docs`` has ``doc_id``, ``text`` and ``source``. A line that is not blank and that at least ``min_sites`` distinct
+    sources carry is removed wherever it stands, except in the document with the smallest id among those that have it, so
+    the corpus loses no line altogether. Given ``max_characters``, longer lines stay. A null text stays null and has no
+    lines; a null source is no site. Rows that share an id lose the same lines.
     """
     spread = stored(spread_lines(docs, min_sites, max_characters), "boilerplate")
     removals = (

@@ -14,7 +14,6 @@ from .tokenizing import tokenizer_definition
 
 SEQUENCE_TOKENS = 2048
 BOILERPLATE_SITES = 10
-BOILERPLATE_CHARACTERS = 200
 
 
 def _tokenizer(name: str) -> str:
@@ -74,9 +73,9 @@ def is_contaminated() -> F.Column:
 
 
 def boilerplate_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents without the short lines that ten or more sources carry."""
+    """All documents without the lines that ten or more sources carry."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return line_spread.without_spread_lines(docs, BOILERPLATE_SITES, BOILERPLATE_CHARACTERS).select(
+    return line_spread.without_spread_lines(docs, BOILERPLATE_SITES).select(
         "doc_id", "source", "n_lines", "n_removed", "text"
     )
 
