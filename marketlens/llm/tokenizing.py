@@ -61,14 +61,15 @@ class WordIds(dict):
 class WordTokenizer:
     """Encodes texts word by word. Its ids equal those of encoding the whole text at once.
 
-    Strings that look like special tokens are ordinary text.
+    A text that holds one of the tokenizer's added tokens, such as an end marker, is encoded as a whole.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
         self.after_space = WordIds(self.tokenizer)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -76,7 +77,7 @@ class WordTokenizer:
         known = self.after_space
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        pieces = [WORD_BREAK.split(text or "") for text in texts]
+        pieces = [[text] if text and self.added.search(text) else WORD_BREAK.split(text or "") for text in texts]
         firsts = [known.encoded(words.pop(0)) for words in pieces]
         return [first + b"".join(map(known.__getitem__, words)) for first, words in zip(firsts, pieces)]
 
