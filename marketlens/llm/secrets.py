@@ -3,7 +3,7 @@
 Three kinds of secrets stand on their own: values assigned to a telling name, cloud access identifiers, and long runs of
 hexadecimal digits. A bare random-looking string is too weak to report alone. It is reported, as kind ``linked``, only if
 a complementary part of the same credential stands close by in the same document: an access identifier, a named account,
-or an endpoint.
+or an endpoint. The password in front of a URL's host is completed by that host, so it is always reported as ``linked``.
 
 Everything is expressed in DataFrame operations. Spark has no function for the places of all matches, so they are summed
 up from the lengths of the matches and of the text between them.
@@ -30,6 +30,12 @@ PARTS = {
     "account": (r"""(?i:user(?:name)?|login|account|client_id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]+""", 0, 1),
     "endpoint": (r"""[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+""", 0, 1),
     "weak": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}", 0, 20),
+    # What follows the user's name and a colon, or a random-looking string alone. The short first condition rules out most
+    # places before the longer ones are tried.
+    "password": (
+        r"""(?<=[:/])(?:(?<=[a-z0-9+.-]://[^\s"'<>/?#@:]{0,100}:)[^\s"'<>/?#@]+"""
+        r"""|(?<=[a-z0-9+.-]://)(?=[A-Za-z+_-]*[0-9])(?=[a-z0-9+_-]*[A-Z])[A-Za-z0-9+_-]{20,})(?=:?@[^\s"'<>/?#@])""", 0, 1
+    ),
 }
 
 
@@ -77,6 +83,12 @@ def _linked(spans: DataFrame, reach: int) -> DataFrame:
     return near.select("row", F.lit("linked").alias("kind"), "start", "end").distinct()
 
 
+def _outside(spans: DataFrame, others: DataFrame) -> DataFrame:
+    """Those ``spans`` that overlap none of the ``others``."""
+    taken = others.select(F.col("row").alias("in_row"), F.col("start").alias("from"), F.col("end").alias("to"))
+    return spans.join(taken, (F.col("row") == F.col("in_row")) & (F.col("start") < F.col("to")) & (F.col("end") > F.col("from")), "left_anti")
+
+
 def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """Secrets in every text of ``docs`` (``doc_id``, ``text``), one row per document.
 
@@ -93,10 +105,9 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     )
     spans = stored(_spans(found, list(kinds)), "secret-spans")
     strong = spans.where(F.col("kind").isin(list(SECRETS)))
-    linked = _linked(spans, reach)
-    within = strong.select("row", F.col("start").alias("from"), F.col("end").alias("to"))
-    overlap = (linked["row"] == within["row"]) & (linked["start"] < within["to"]) & (linked["end"] > within["from"])
-    linked = linked.join(within, overlap, "left_anti")
+    passwords = spans.where("kind = 'password'").withColumn("kind", F.lit("linked"))
+    passwords = _outside(passwords, strong)
+    linked = passwords.unionByName(_outside(_linked(spans, reach), strong.unionByName(passwords)))
     order = F.array_position(F.array(*map(F.lit, [*SECRETS, "linked"])), F.col("kind")).cast("int")
     secrets = strong.unionByName(linked).groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("start", order.alias("kind_order"), "kind", "end"))).alias("secrets")
