@@ -18,10 +18,8 @@ SHORT_LINE = 200
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that are written in some language: those without text or letters go."""
-    model = language.fit(docs)
-    rows = docs.select(F.struct("*").alias("document"), language.language_of(model).alias("language"))
-    return rows.where(F.col("language.lang") != language.UNDETERMINED).select("document.*")
+    """Keep the documents written in a language that labelled documents have; without any label, all with letters."""
+    return docs.where(language.in_some_language(language.fit(docs)))
 
 
 def _without_spread_lines(docs: DataFrame, max_characters: int | None = None) -> DataFrame:

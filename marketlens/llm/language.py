@@ -22,14 +22,27 @@ from .wordgrams import bounded_slices, text_bytes
 ORDER = 3
 UNDETERMINED = "und"
 
+#: Bytes of letters. Numbers and marks say nothing about whether a text is in some language.
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
+
+#: Bits a letter byte beyond a language's own texts from which a text is in none of the languages. Short texts vary more, so
+#: each text may take ``SHORT_TEXT_BITS`` in all besides.
+FOREIGN_EXCESS = 3.0
+SHORT_TEXT_BITS = 100.0
+
 
 @dataclass
 class LanguageModel:
-    """Code lengths in bits: ``bits[context and symbol, language]``. ``symbols`` maps bytes; rare ones share symbol 0."""
+    """Code lengths in bits: ``bits[context and symbol, language]``. ``symbols`` maps bytes; rare ones share symbol 0.
+
+    ``usual`` is the mean code length of a letter byte of each language's own texts, coded as if it had not been counted.
+    """
 
     languages: list[str]
     symbols: np.ndarray
     bits: np.ndarray
+    usual: np.ndarray
 
 
 def _codes(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -91,35 +104,52 @@ def fit(docs: DataFrame, per_language: int = 2000, alphabet: int = 40) -> Langua
     counted = sample.mapInArrow(contexts_seen, "lang string, code long, n long").groupBy("lang", "code")
     table = counted.agg(F.sum("n").alias("n")).toPandas()
     size, languages = len(frequent) + 1, sorted(table["lang"].unique())
-    bits = np.zeros((size ** (ORDER + 1), len(languages)), dtype=np.float32)
+    bits, usual = np.zeros((size ** (ORDER + 1), len(languages)), dtype=np.float32), np.zeros(len(languages))
     for k, lang in enumerate(languages):
         own = table[table["lang"] == lang]
         counts = np.zeros(size ** (ORDER + 1))
         counts[own["code"]] = own["n"]
         bits[:, k] = -np.log2(_probabilities(counts.reshape((size,) * (ORDER + 1))).ravel())
-    return LanguageModel(languages, symbols, bits)
+        own_bits = -np.log2(_probabilities(counts.reshape((size,) * (ORDER + 1)), 1).ravel()[own["code"]])
+        last = own["code"].to_numpy() % size
+        n = own["n"].to_numpy() * np.isin(last, symbols[LETTERS])
+        usual[k] = (n @ own_bits + n[last == 0].sum() * _rare_bits(symbols)) / max(n.sum(), 1)
+    return LanguageModel(languages, symbols, bits, usual)
+
 
+def _probabilities(counts: np.ndarray, uncounted: int = 0) -> np.ndarray:
+    """How likely each symbol (last axis) is after each context, by way of the escapes.
 
-def _probabilities(counts: np.ndarray) -> np.ndarray:
-    """How likely each symbol (last axis) is after each context, by way of the escapes."""
-    shorter = _probabilities(counts.sum(axis=0)) if counts.ndim > 1 else np.full(counts.shape, 1 / len(counts))
+    With ``uncounted`` 1, how likely each symbol seen would be if one of its occurrences had not been counted; the values of
+    symbols not seen mean nothing then.
+    """
+    shorter = _probabilities(counts.sum(axis=0), uncounted) if counts.ndim > 1 else np.full(counts.shape, 1 / len(counts))
     total, distinct = counts.sum(axis=-1, keepdims=True), (counts > 0).sum(axis=-1, keepdims=True)
-    escape = np.divide(distinct, total + distinct, out=np.ones_like(total), where=total > 0)
+    if uncounted:
+        total, distinct, counts = total - 1, distinct - (counts == 1), np.maximum(counts - 1, 0)
+        total = np.broadcast_to(total, counts.shape)
+    escape = np.divide(distinct, total + distinct, out=np.ones_like(total, dtype=np.float64), where=total > 0)
     return np.where(counts > 0, counts / np.maximum(total + distinct, 1), escape * shorter)
 
 
+def _rare_bits(symbols: np.ndarray) -> float:
+    """Bits that tell which of the bytes sharing symbol 0 is meant; the same in all languages."""
+    return float(np.log2(max(1, np.count_nonzero(symbols == 0))))
+
+
 def language_of(model: LanguageModel, text: str = "text"):
-    """A column ``struct<lang: string, score: double>`` predicted from the whole text alone.
+    """A column ``struct<lang: string, score: double, excess: double>`` predicted from the whole text alone.
 
-    ``score`` is the probability of the language if all learned ones are equally likely beforehand. Texts that are null or
-    have no letter are ``und`` with score 0, as are all texts if nothing was learned. Ties go to the first name.
+    ``score`` is the probability of the language if all learned ones are equally likely beforehand. ``excess`` is how many
+    bits a letter byte of the text takes beyond those of the language's own texts. Texts that are null or have no letter are
+    ``und`` with score 0, as are all texts if nothing was learned; their excess is null. Ties go to the first name.
     """
     shared = _session().sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, excess: double>")
     def predict(texts: pa.Array) -> pa.Array:
         learned = shared.value
-        best, score = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
+        best, score, excess = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts)), np.zeros(len(texts))
         for at, some in bounded_slices(texts, 1 << 20):
             data, offsets = text_bytes(some)
             filled = np.flatnonzero(np.diff(offsets))
@@ -128,15 +158,27 @@ def language_of(model: LanguageModel, text: str = "text"):
                 lengths = np.add.reduceat(bits, offsets[filled], axis=0, dtype=np.float64)
                 best[at + filled] = lengths.argmin(axis=1)
                 score[at + filled] = 1 / np.exp2(lengths.min(axis=1, keepdims=True) - lengths).sum(axis=1)
+                letter, own = LETTERS[data], best[at + filled]
+                own_bits = bits[np.arange(len(data)), np.repeat(own, np.diff(offsets)[filled])]
+                own_bits = (own_bits + (learned.symbols[data] == 0) * _rare_bits(learned.symbols)) * letter
+                letters = np.add.reduceat(letter, offsets[filled], dtype=np.int64)
+                excess[at + filled] = np.add.reduceat(own_bits, offsets[filled]) / np.maximum(letters, 1) - learned.usual[own]
         names = pa.array(learned.languages, pa.string()).take(pa.array(best))
-        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang", "score"])
+        return pa.StructArray.from_arrays([names, pa.array(score), pa.array(excess)], ["lang", "score", "excess"])
 
-    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("excess"))
     if not model.languages:
         return unknown
     return F.when(F.col(text).rlike(r"\p{L}"), predict(F.col(text))).otherwise(unknown)
 
 
+def in_some_language(model: LanguageModel, text: str = "text"):
+    """Whether a text has letters and is coded about as well as texts of a learned language; if none was, letters suffice."""
+    excess = language_of(model, text)["excess"]
+    most = FOREIGN_EXCESS + SHORT_TEXT_BITS / F.greatest(F.octet_length(F.col(text)), F.lit(1))
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) & F.coalesce(excess <= most, F.lit(True))
+
+
 def _session():
     from pyspark.sql import SparkSession
 
