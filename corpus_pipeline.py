@@ -22,6 +22,11 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return docs.where(language.in_some_language(language.fit(docs)))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``document`` with its own ``number``: ids may be missing or repeated, so they can't tell rows apart."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")), "numbered")
+
+
 def _without_spread_lines(docs: DataFrame, max_characters: int | None = None) -> DataFrame:
     """Remove lines that many sources carry, and documents that were nothing else."""
     cleaned = line_spread.without_spread_lines(docs, queries.BOILERPLATE_SITES, max_characters)
@@ -36,16 +41,23 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, without lines that many sources still carry."""
-    groups = jaccard.similar_documents(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    single = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    groups = jaccard.similar_documents(rows.select(F.col("number").alias("doc_id"), "document.text"))
+    doc_id = F.col("document.doc_id")
+    places = rows.select("number", F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "number").alias("place"))
+    first = groups.select(F.col("doc_id").alias("number"), "component_id").join(places, "number")
+    first = first.groupBy("component_id").agg(F.min("place").alias("first")).select("first.number")
+    single = rows.join(first, "number", "left_semi").select("document.*")
     return _without_spread_lines(stored(single, "single-documents"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents of which benchmark passages make up a twentieth or more."""
-    found = contamination.shared_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(found.where(queries.is_contaminated()).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    texts = rows.select(F.col("number").alias("doc_id"), "document.text")
+    found = contamination.shared_passages(texts, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    found = found.where(queries.is_contaminated()).select(F.col("doc_id").alias("number"))
+    return rows.join(found, "number", "left_anti").select("document.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
