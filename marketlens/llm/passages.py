@@ -3,7 +3,8 @@
 Equal strings are brought together by anchors: of the 64-byte grams inside a 200-byte string, the one with the smallest
 hash. Consecutive strings share their anchor, and their bytes together are its context. Anchors that occur once cannot
 lie in a repeated string. The contexts of the others are dealt to shards by anchor, so all occurrences of a string are in
-one shard, where equal contexts are held once. A suffix array of the shard, built by induced sorting, and its permuted
+one shard, where equal contexts are held once. Anchors with too many contexts for a shard, such as those of a common line with
+different text around it, have their strings counted one by one by digest, spread over all tasks. A suffix array of the shard, built by induced sorting, and its permuted
 common prefixes show which strings also start elsewhere.
 """
 
@@ -25,6 +26,9 @@ GRAM = 64
 #: Bytes of contexts that are sorted together; the contexts of one anchor always are.
 SHARD = 1 << 20
 
+#: Bytes of one anchor's contexts beyond which they are not sorted together.
+CROWDED = 4 << 20
+
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """Hash of the ``GRAM`` bytes from each place on, built by doubling."""
@@ -84,6 +88,18 @@ def _runs(flags: np.ndarray) -> list[dict]:
     return [{"start": int(a), "end": int(b)} for a, b in zip(edges[::2], edges[1::2])]
 
 
+def _counted_strings(contexts: DataFrame, length: int) -> DataFrame:
+    """``gram, digest, runs`` of the contexts that have repeated strings, found by a count of every string's digest."""
+    starts = F.explode(F.sequence(F.lit(0), F.octet_length("context") - length)).alias("start")
+    strings = contexts.select("gram", "digest", "times", "context", starts).select(
+        "gram", "digest", "times", F.col("start").cast("long").alias("start"),
+        F.unhex(F.md5(F.substring("context", F.col("start") + 1, F.lit(length)))).alias("string"),
+    )
+    again = strings.groupBy("string").agg(F.sum("times").alias("times")).where("times > 1").select("string")
+    run = F.struct("start", (F.col("start") + 1).alias("end"))
+    return strings.join(again, "string", "left_semi").groupBy("gram", "digest").agg(F.collect_set(run).alias("runs"))
+
+
 def without_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else in ``docs``.
 
@@ -156,9 +172,14 @@ def without_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         )
 
     digest = F.md5("context").alias("digest")
-    distinct = held.groupBy("gram", digest).agg(F.count("*").alias("times"), F.first("context").alias("context"))
-    sharded = distinct.repartition("gram").sortWithinPartitions("gram")
-    repeats = stored(sharded.mapInArrow(compared, "gram long, digest string, runs array<struct<start: long, end: long>>"), "repeats")
+    crowded = held.groupBy("gram").agg(F.sum(F.octet_length("context")).alias("bytes")).where(F.col("bytes") > CROWDED)
+    crowded = stored(crowded.select("gram"), "crowded-anchors")
+    distinct = lambda how: held.join(crowded, "gram", how).groupBy("gram", digest).agg(
+        F.count("*").alias("times"), F.first("context").alias("context")
+    )
+    sharded = distinct("left_anti").repartition("gram").sortWithinPartitions("gram")
+    sorted_ones = sharded.mapInArrow(compared, "gram long, digest string, runs array<struct<start: long, end: long>>")
+    repeats = stored(sorted_ones.union(_counted_strings(distinct("left_semi"), length)), "repeats")
     places = held.select("key", "gram", "low", digest).join(repeats, ["gram", "digest"]).select("key", "low", F.inline("runs"))
     places = places.groupBy("key").agg(
         F.collect_set(F.struct((F.col("low") + F.col("start")).alias("start"), (F.col("low") + F.col("end")).alias("end"))).alias("starts")
