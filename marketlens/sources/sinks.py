@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,11 +29,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> str:
     """Export ``df`` as one headered CSV file in the folder ``path``, in order.
 
-    The sort runs distributed; only the final, already ordered stream of rows
-    goes through one writer task, so this is meant for report-sized results
-    (one row per symbol and day, or per symbol and genre), not raw tables.
+    One task sorts (on disk if need be) and writes all rows, so this is meant for
+    report-sized results (one row per symbol and day, or per symbol and genre),
+    not raw tables. What comes before stays in as many tasks as it has.
     """
-    (df.orderBy(*order_by).coalesce(1).write.mode("overwrite")
+    (df.repartition(1).sortWithinPartitions(*order_by).write.mode("overwrite")
      .option("header", True).csv(path))
     return path
 
@@ -44,17 +43,20 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` was finished: Spark then leaves a file named ``_SUCCESS``."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return stored if stored.limit(1).count() > 0 else None
+    stored = spark.read.parquet(path) if is_complete(spark, path) else None
+    return None if stored is None or stored.isEmpty() else stored
 
 
 def stored_or_computed(spark: SparkSession, path: str, compute: Callable[[], DataFrame],
                        partition_by: Sequence[str] = ()) -> DataFrame:
-    """Reuse the table stored at ``path`` if it exists and is not empty.
+    """Reuse the table stored at ``path`` if it was written completely and is not empty.
 
     Otherwise compute it, store it at ``path`` and return the stored table.
     ``path`` should encode every parameter the result depends on.
