@@ -8,6 +8,8 @@ Symbols that cannot be modelled are left out of the forecasts and listed by
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -218,6 +220,35 @@ def next_close_forecast(spark: SparkSession, tables_dir: str, train_start: str |
                     "sentiment", "price_open", "price_close", "forecast", "n_train"))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str, train_from: int = 44, train_to: int = 14) -> DataFrame:
+    """``next_close_forecast`` of every past day, trained on days relative to it, beside the close later realised.
+
+    The forecast of day ``d`` learns from days ``d - train_from`` to ``d - train_to``. The sums that least squares needs are
+    taken over that sliding range for all days at once, so a symbol's history is read and sorted a single time.
+    """
+    first, newest = date_range(spark, tables_dir, None, None)
+    after = str(date.fromisoformat(newest) + timedelta(days=1))
+    inputs = listings(spark, tables_dir), sessions(spark, tables_dir), daily_news(spark, tables_dir), first, after
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    history = align.training_history(*inputs).select(
+        "symbol", "date", F.unix_date("date").alias("day"), "price_open", "price_close",
+        tx.sentiment_score("sentiment").alias("sentiment_score")).withColumn("next_close", F.lead("price_close").over(by_day))
+    usable = F.col("next_close").isNotNull() & F.col("price_close").isNotNull() & F.col("price_open").isNotNull()
+    # The last day of the range has no next close within it.
+    learned = by_day.rangeBetween(-train_from, -train_to - 1)
+    stats = models.stat_columns([f"x_{f}" for f in NEXT_CLOSE_FEATURES], "y") | {"n": F.count("y")}
+    days = (history.withColumns({f"x_{f}": F.when(usable, F.col(f)) for f in NEXT_CLOSE_FEATURES}
+                                | {"y": F.when(usable, F.col("next_close"))})
+            .select("symbol", "date", F.col("next_close").alias("actual_close"),
+                    *(stat.over(learned).alias(name) for name, stat in stats.items())))
+    scored = (align.news_impact_report(*inputs).where(F.col("price_open").isNotNull() & F.col("price_close").isNotNull())
+              .select("symbol", "date", "sentiment", "price_open", "price_close",
+                      tx.sentiment_score("sentiment").alias("sentiment_score")))
+    fitted = models.solved_models(scored.join(days.where("n > 0"), ["symbol", "date"]), len(NEXT_CLOSE_FEATURES))
+    return fitted.select("symbol", F.col("date").alias("feature_date"), F.date_add("date", 1).alias("target_date"), "sentiment",
+                         "price_close", models.linear_value(NEXT_CLOSE_FEATURES).alias("forecast"), "actual_close", "n_train")
+
+
 def unmodelled_symbols(spark: SparkSession, tables_dir: str, train_start: str | None = None,
                        train_end: str | None = None) -> DataFrame:
     """Listed symbols without a next-close model, with the training row count."""
