@@ -43,10 +43,15 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches ``pattern``, in whatever store Spark reads it from."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` was finished: Spark then leaves a file named ``_SUCCESS``."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
