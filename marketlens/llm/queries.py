@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from marketlens.session import new_run_dir
 
-from . import contamination, embeddings, jaccard, language, line_spread, packing, passages, secrets, token_files
+from . import (collocations, contamination, embeddings, jaccard, language, line_spread, manifest, packing, passages, pieces, secrets,
+               token_files)
 from .tokenizing import tokenizer_definition
 
 SEQUENCE_TOKENS = 2048
@@ -115,3 +116,36 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Remove all 200-byte strings that occur more than once; per document what went and a digest of what is left."""
     cleaned = passages.without_repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"), 200)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents with a SentencePiece model and decode them again; digests of the ids and of the decoded text."""
+    model = pieces.model_file(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = pieces.with_piece_ids(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), model)
+    digested = encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"), "ids",
+    )
+    decoded = pieces.with_decoded_text(digested, model)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def proved_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove each document to be part of the dataset, half of them after their line breaks were lost.
+
+    Every second document, by the checksum of its id, is tampered with. Its digest then gives another root with the siblings of
+    the original, unless it had no line break.
+    """
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    joined = [F.replace("text", F.lit("\n"), F.lit("")) if field == "text" else F.col(field) for field in fields]
+    chosen = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0) & F.col("text").contains("\n")
+    found = manifest.manifest(docs, "source", "doc_id", fields, {"tampered": F.when(chosen, manifest.fields_digest(joined))})
+    root = manifest.folded(F.coalesce("tampered", "leaf"), "steps")
+    return found.select("doc_id", "leaf", "subroot", "root", manifest.siblings_digest("steps").alias("proof_sha256"),
+                        root.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def collocations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language, of two to five words that occur at least 100 times."""
+    return collocations.collocations(spark.read.parquet(f"{tables_dir}/documents.parquet"), times=100, top=2000)
