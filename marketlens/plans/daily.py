@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import align, bars, cache, interest, news
+from marketlens.operators import align, bars, cache, events, interest, news
 from marketlens.functions.dates import check_range
 from marketlens.plans.common import (daily_news, date_range, landed_interest, listings,
                                      newest_day, output_dir, sessions, stored_report_dir)
@@ -70,6 +70,15 @@ def news_impact_report(spark: SparkSession, tables_dir: str, start_date: str | N
     return report
 
 
+def news_event_study(spark: SparkSession, tables_dir: str, reach: int = 5) -> DataFrame:
+    return events.event_study(sessions(spark, tables_dir), daily_news(spark, tables_dir), reach)
+
+
+def headline_interest_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.interest_lift(daily_news(spark, tables_dir), landed_interest(spark, tables_dir),
+                                read_table(spark, tables_dir, "genres"))
+
+
 def training_history(spark: SparkSession, tables_dir: str, start_date: str | None = None,
                      end_date: str | None = None) -> DataFrame:
     start_date, end_date = date_range(spark, tables_dir, start_date, end_date)
