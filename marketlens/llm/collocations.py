@@ -1,7 +1,7 @@
 """Phrases whose words go together more often than their parts would by chance, per language.
 
-Two passes over the texts find out by hashes which words and word pairs are frequent enough to be part of a phrase. The third
-counts all sequences made of such pairs. Each task keeps its counts as weighted acyclic automata, one for each language and
+Three passes over the texts find out by hashes which words, pairs and triples are frequent enough to be part of a phrase. The
+last counts all sequences made of them. Each task keeps its counts as weighted acyclic automata, one for each language and
 range of beginnings; the automata of a range are united and their weights summed, and the counts of a phrase's parts are looked
 up in the united ones.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .transducers import CountTransducer, Phrase, union
+from .transducers import CountTransducer, union
 from .wordgrams import _LOWER, _RADIX, bounded_slices, mixed, text_bytes, words_of
 
 #: Most words of a phrase.
 LONGEST = 5
 
+#: Sequences of up to this many words are counted by hash first. Few longer ones are left that turn out to be rare.
+HASHED = 3
+
 #: Bytes that end a piece of text, which no phrase spans: ``.,;:!?`` and line breaks.
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -40,8 +43,8 @@ RANGE_BYTES = 3
 #: Phrases that a task counts before it writes its automata and starts afresh.
 TASK_PHRASES = 500_000
 
-#: Automata of one range that are held before they are united.
-HELD = 64
+#: Phrases in the automata of one range that are held before they are united.
+HELD_PHRASES = 50_000
 
 
 def _language_key(lang: str) -> int:
@@ -49,7 +52,7 @@ def _language_key(lang: str) -> int:
 
 
 class _Sequences:
-    """Hashes of the word sequences in a slice of texts, told apart by language. Shorter ones must be made first."""
+    """Hashes of the word sequences in a slice of texts, told apart by language."""
 
     def __init__(self, texts: pa.Array, langs: pa.Array):
         self.data, _ = text_bytes(texts)
@@ -63,16 +66,22 @@ class _Sequences:
         with np.errstate(over="ignore"):
             self.words = mixed(words.hashes + keys[self.langs.indices.to_numpy()[self.doc]]) if len(keys) else words.hashes
 
-    def longer(self, hashes: np.ndarray, size: int) -> np.ndarray:
-        """Hashes of the ``size`` words from each word on, from those of one word less."""
-        count = max(0, len(self.words) - size + 1)
-        with np.errstate(over="ignore"):
-            return mixed(hashes[:count] * _RADIX + self.words[size - 1 :])
+    def likely(self, filters: Sequence[np.ndarray], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size up to ``longest``, the hashes of the words from each word on, and which of them may be frequent.
 
-    def whole(self, size: int) -> np.ndarray:
-        """Whether the ``size`` words from each word on lie in one piece."""
-        count = max(0, len(self.words) - size + 1)
-        return self.piece[:count] == self.piece[size - 1 :]
+        Those lie in one piece, all shorter sequences in them may be frequent, and the filter of their size, if there is one,
+        holds them.
+        """
+        hashes, kept = self.words, np.ones(len(self.words), dtype=bool)
+        for size in range(1, longest + 1):
+            if size > 1:
+                count = max(0, len(self.words) - size + 1)
+                with np.errstate(over="ignore"):
+                    hashes = mixed(hashes[:count] * _RADIX + self.words[size - 1 :])
+                kept = kept[:count] & kept[1 : count + 1] & (self.piece[:count] == self.piece[size - 1 :])
+            if size <= len(filters):
+                kept[kept] = _held(filters[size - 1], hashes[kept])
+            yield hashes, kept
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Sequences]:
@@ -82,18 +91,18 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Sequences]:
 
 
 def _held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes may be in the filter; surely those that are."""
+    """Which hashes may be in the filter; surely those that are. The filter knows their first half, of 32 bits."""
     wanted = np.zeros_like(hashes)
-    for shift in (0, 6, 12):
+    for shift in (32, 38):
         wanted |= np.uint64(1) << ((hashes >> np.uint64(shift)) & np.uint64(63))
     return bits[hashes >> np.uint64(64 - _FILTER_BITS)] & wanted == wanted
 
 
 def _filter(counts: DataFrame, times: int) -> np.ndarray:
     """A filter of the hashes counted ``times`` or more, put together by Spark."""
-    bit = lambda shift: F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {shift}) & 63 as int))")
+    bit = lambda shift: F.expr(f"shiftleft(1L, shiftrightunsigned(hash, {shift}) & 63)")
     words = counts.groupBy("hash").agg(F.sum("times").alias("times")).where(F.col("times") >= times).select(
-        F.expr(f"shiftrightunsigned(hash, {64 - _FILTER_BITS})").alias("word"), bit(0).bitwiseOR(bit(6)).bitwiseOR(bit(12)).alias("bits")
+        F.expr(f"shiftrightunsigned(hash, {32 - _FILTER_BITS})").alias("word"), bit(0).bitwiseOR(bit(6)).alias("bits")
     )
     found = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
     bits = np.zeros(1 << _FILTER_BITS, dtype=np.int64)
@@ -102,21 +111,18 @@ def _filter(counts: DataFrame, times: int) -> np.ndarray:
 
 
 def _hash_counts(hashes: np.ndarray) -> pa.RecordBatch:
-    found, times = np.unique(hashes, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times, pa.int64())], ["hash", "times"])
-
-
-def _range(phrase: Phrase) -> bytes:
-    return b" ".join(phrase)[:RANGE_BYTES]
+    # Half of a hash is enough for a filter: hashes that share it can only be let through together.
+    found, times = np.unique((hashes >> np.uint64(32)).astype(np.uint32), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int32)), pa.array(times, pa.int64())], ["hash", "times"])
 
 
 def _automata(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
     """A task's counts as automata, one for each language and range."""
     for lang, phrases in counts.items():
         ranges = defaultdict(list)
-        for phrase in sorted(phrases):
-            ranges[_range(phrase)].append((phrase, phrases[phrase]))
-        data = [CountTransducer.build(entries).dumps() for entries in ranges.values()]
+        for phrase, count in phrases.items():
+            ranges[phrase[:RANGE_BYTES]].append((phrase, count))
+        data = [CountTransducer.build(sorted((tuple(phrase.split()), count) for phrase, count in own)).dumps() for own in ranges.values()]
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(data), pa.string()), pa.array(list(ranges), pa.binary()), pa.array(data, pa.binary())],
                                          ["lang", "range", "automaton"])
 
@@ -128,18 +134,15 @@ def phrase_counts(docs: DataFrame, times: int) -> DataFrame:
     """
     texts = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _slices(batches):
-            yield _hash_counts(found.words)
-
-    frequent = _filter(texts.mapInArrow(words, "hash long, times long"), times)
+    filters: list[np.ndarray] = []
+    for size in range(1, HASHED + 1):
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _slices(batches):
-            known = _held(frequent, found.words)
-            yield _hash_counts(found.longer(found.words, 2)[found.whole(2) & known[:-1] & known[1:]])
+        def hashed(batches: Iterator[pa.RecordBatch], size: int = size, filters: tuple = tuple(filters)) -> Iterator[pa.RecordBatch]:
+            for found in _slices(batches):
+                *_, (hashes, kept) = found.likely(filters, size)
+                yield _hash_counts(hashes[kept])
 
-    together = _filter(texts.mapInArrow(pairs, "hash long, times long"), times)
+        filters.append(_filter(texts.mapInArrow(hashed, "hash int, times long"), times))
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = defaultdict(Counter)
@@ -147,23 +150,15 @@ def phrase_counts(docs: DataFrame, times: int) -> DataFrame:
             langs = found.langs.dictionary.to_pylist()
             lang_of = found.langs.indices.to_numpy()[found.doc] if langs else found.doc
             for lang, total in zip(langs, np.bincount(lang_of, minlength=len(langs)).tolist()):
-                counts[lang][()] += total
+                counts[lang][b""] += total
             text = _LOWER[found.data].tobytes()
-            hashes, kept = found.words, _held(frequent, found.words)
-            for size in range(1, LONGEST + 1):
-                if size == 2:
-                    hashes = found.longer(hashes, 2)
-                    kept = linked = found.whole(2) & kept[:-1] & kept[1:] & _held(together, hashes)
-                elif size > 2:
-                    # All pairs of a phrase are frequent, so it is if its first words and its last pair are.
-                    hashes = found.longer(hashes, size)
-                    kept = kept[: len(hashes)] & linked[size - 2 :] & found.whole(size)
+            for size, (hashes, kept) in enumerate(found.likely(filters, LONGEST), 1):
                 at = np.flatnonzero(kept)
                 _, first, own = np.unique(hashes[at], return_index=True, return_counts=True)
                 places = at[first]
                 for start, end, lang, number in zip(found.starts[places].tolist(), found.ends[places + size - 1].tolist(),
                                                     lang_of[places].tolist(), own.tolist()):
-                    counts[langs[lang]][tuple(text[start:end].split())] += number
+                    counts[langs[lang]][b" ".join(text[start:end].split())] += number
             if sum(map(len, counts.values())) > TASK_PHRASES:
                 yield from _automata(counts)
                 counts.clear()
@@ -173,7 +168,7 @@ def phrase_counts(docs: DataFrame, times: int) -> DataFrame:
     parts = stored(texts.mapInArrow(phrases, schema), "phrase-counts")
 
     def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held = None, []
+        key, held, room = None, [], 0
 
         def whole() -> pa.RecordBatch:
             data = union(held, times).dumps()
@@ -185,10 +180,13 @@ def phrase_counts(docs: DataFrame, times: int) -> DataFrame:
                 if key != (lang, beginning):
                     if held:
                         yield whole()
-                    key, held = (lang, beginning), []
-                elif len(held) >= HELD:
+                    key, held, room = (lang, beginning), [], HELD_PHRASES
+                elif room < 0:
                     held = [union(held)]
+                    # Room for as many phrases again, so that each is united a few times only.
+                    room = max(HELD_PHRASES, len(held[0].counts))
                 held.append(CountTransducer.loads(data))
+                room -= len(held[-1].counts)
         if held:
             yield whole()
 

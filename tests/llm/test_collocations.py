@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from marketlens.llm import collocations as module
 from marketlens.llm.collocations import collocations
 from marketlens.llm.transducers import CountTransducer, union
 
@@ -69,7 +70,11 @@ def brute_collocations(docs, times, top):
 
 
 @pytest.mark.parametrize("top", [2000, 7])
-def test_phrases_match_brute_force(spark, top):
+def test_phrases_match_brute_force(spark, top, monkeypatch):
+    if top == 7:
+        # Tasks and ranges that don't hold all their phrases at once.
+        monkeypatch.setattr(module, "TASK_PHRASES", 50)
+        monkeypatch.setattr(module, "HELD_PHRASES", 3)
     chosen = random.Random(5)
     words = ["the", "The", "of", "house", "é", "Éa", "x y", "a\x01", "a", "　", "|", "zz"]
     gaps = [" "] * 12 + ["  ", "\t", ". ", ",", "\n", " ; "]
