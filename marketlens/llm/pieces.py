@@ -25,7 +25,7 @@ MARK = "▁"
 WORD_START = re.compile(r"(?<=[^ ]) ")
 
 #: Characters and ids held in a worker's table of words before it starts afresh.
-TABLE_SIZE = 20_000_000
+TABLE_SIZE = 4_000_000
 
 
 class MarkedWords:
