@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 
+from marketlens.operators import models
 from marketlens.plans import forecasting
 
 
@@ -27,3 +28,10 @@ def test_actual_close_is_that_of_the_next_day(spark, small_dir):
     rows = forecasting.forecast_backtest(spark, small_dir).collect()
     assert [r.actual_close for r in rows] == [closes.get((r.symbol, r.target_date)) for r in rows]
     assert any(r.actual_close is None for r in rows) and any(r.actual_close for r in rows)
+
+
+def test_symbols_without_a_unique_solution_have_no_model(spark):
+    rows = spark.createDataFrame([("A", 1.0, 2.0), ("A", 1.0, 3.0), ("B", 1.0, 2.0)], "symbol string, x double, y double")
+    assert models.fit_least_squares(rows, ["x"], "y").collect() == []
+    constant = models.fit_least_squares(rows, ["x"], "y", drop_constant=True).orderBy("symbol").collect()
+    assert [tuple(r) for r in constant] == [("A", 2, 2.5, [0.0]), ("B", 1, 2.0, [0.0])]
