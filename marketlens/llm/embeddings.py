@@ -88,8 +88,9 @@ def near_duplicates(vectors: DataFrame, least: float = 0.98) -> DataFrame:
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``. Returns for every row ``vec_id``, ``n_links`` (other rows
     linked to it), ``component_id`` (the smallest id that links lead to) and ``kept`` (whether that is its own). Rows are
-    linked with nothing if the label is null or the vector is null, zero, or has a null or non-finite part, or if its
-    length is not the most common one. Equal vectors are compared once, so copies cost nothing.
+    linked with nothing if the label is null or the vector is null, zero, or has a null or non-finite part. Vectors are
+    only compared with those of the same length; each length, which is one for each model that made them, is joined on
+    its own. Equal vectors are compared once, so copies cost nothing.
     """
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     norm = F.sqrt(F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x * x))
@@ -100,17 +101,13 @@ def near_duplicates(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         F.when(usable, F.transform(numbers, lambda x: x / norm)).alias("unit"),
         F.when(usable, F.sha2(F.concat_ws(",", F.col("label").cast("string"), F.col("embedding").cast("array<string>")), 256)).alias("key"),
     )
-    sizes = rows.where("unit is not null").groupBy(F.size("unit").alias("size")).count().orderBy(F.desc("count"), "size")
-    size = sizes.first()
-    usual = F.size("unit") == (size["size"] if size else 0)
-    rows = stored(rows.withColumn("key", F.when(usual, F.col("key"))).withColumn("unit", F.when(usual, F.col("unit"))), "unit-vectors")
+    rows = stored(rows, "unit-vectors")
     nodes = stored(rows.where("key is not null").groupBy("key").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("unit").alias("unit")
     ), "distinct-vectors")
-    if size:
-        links = _links(nodes, least)
-    else:
-        links = vectors.sparkSession.createDataFrame([], "node long, links long, root long")
+    links = vectors.sparkSession.createDataFrame([], "node long, links long, root long")
+    for size in nodes.groupBy(F.size("unit").alias("size")).count().where("count > 1").orderBy("size").collect():
+        links = links.union(_links(nodes.where(F.size("unit") == size["size"]), least))
     joined = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = nodes.select("key", "node", "copies").join(counts, "node", "left").join(joined, "node", "left")

@@ -27,6 +27,8 @@ def test_near_duplicates(spark):
         before = component
         component = np.minimum(before, np.where(linked, before, 10**6).min(axis=1))
     expected = {row[0]: (0, row[0], True) for row in rows}
+    rows += [(4000, [1.0, 2.0], 0), (4001, [1.0, 2.0], 0), (4002, [2.0, 4.1], 0), (4003, [2.0, 4.1], 1), (4004, [1.0, -2.0], 0)]
+    expected |= {4000: (2, 4000, True), 4001: (2, 4000, False), 4002: (2, 4000, False), 4003: (0, 4003, True), 4004: (0, 4004, True)}
     expected |= {int(i): (int(n), int(c), bool(i == c)) for i, n, c in zip(ids, linked.sum(axis=1), component)}
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").repartition(3)
     assert linked.any() and {row[0]: tuple(row)[1:] for row in near_duplicates(table, 0.98).collect()} == expected
