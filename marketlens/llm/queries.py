@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from marketlens.session import new_run_dir
 
-from . import (collocations, contamination, embeddings, jaccard, language, line_spread, manifest, packing, passages, pieces, secrets,
-               token_files)
+from . import (collocations, contamination, embeddings, jaccard, language, licenses, line_spread, manifest, packing, passages,
+               pieces, secrets, token_files)
 from .tokenizing import tokenizer_definition
 
 SEQUENCE_TOKENS = 2048
@@ -39,6 +39,23 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stated_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence of every document and every web page.
+
+    Documents have no path, so only what their own text states counts. A page's path is its URL without scheme, query and
+    fragment; one that states nothing takes the licence of the nearest licence page above it on its site. Columns:
+    ``doc_id`` (null for pages), ``page_id`` (null for documents), ``path, license, score, inherited_from, notices``.
+    """
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", F.lit(None).alias("path"), "text")
+    path = F.regexp_replace("url", r"^[A-Za-z]+://|(?s)[?#].*$", "")
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select(
+        F.col("page_id").alias("doc_id"), path.alias("path"), F.regexp_replace("html", "<[^>]*>", " ").alias("text")
+    )
+    stated = licenses.file_licenses(docs).withColumn("page_id", F.lit(None).cast("long"))
+    on_pages = licenses.file_licenses(pages).withColumn("page_id", F.col("doc_id")).withColumn("doc_id", F.lit(None).cast("long"))
+    return stated.unionByName(on_pages).select("doc_id", "page_id", "path", "license", "score", "inherited_from", "notices")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of them; the rest are held out for measuring."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
