@@ -13,12 +13,16 @@ import pyarrow as pa
 #: so the texts on both sides encode on their own, the right one with its space.
 WORD_BREAK = re.compile(r" (?<=\S )(?=\S)")
 
+#: A single line break between two visible characters. It belongs to the text on its right.
+LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
+
 #: Words remembered by each Python worker before it starts afresh; about 200 bytes each.
 REMEMBERED_WORDS = 500_000
 
 
-#: A word of Latin letters, and the marks that close it. Without U+0130, whose lower case has two characters.
-LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?]*)")
+#: A word of Latin letters, and the ASCII marks that close it. Without U+0130, whose lower case has two characters, and
+#: without the apostrophe, which may belong to the letters after it.
+LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 
 #: Byte-level vocabularies write each byte as one character: printable Latin-1 as itself, the rest from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -26,7 +30,7 @@ BYTE_SYMBOLS = {byte: 0x100 + k for k, byte in enumerate(sorted(set(range(256)).
 
 
 class WordIds(dict):
-    """Ids of words that follow a space, worked out when first asked for."""
+    """Ids of words that follow a space, worked out when first asked for. Words that follow a line break start with it."""
 
     def __init__(self, tokenizer):
         self.tokenizer, self.model, self.normalizer = tokenizer, tokenizer.model, tokenizer.normalizer
@@ -35,25 +39,34 @@ class WordIds(dict):
         #: Whether letters are split from marks; then a word of letters goes straight to the vocabulary's merges.
         self.letters_apart = [piece[-2:] for piece, _ in split] == ["ab", ","]
         self.lead = split[0][0][:-2] if self.letters_apart else ""
+        lines = tokenizer.pre_tokenizer.pre_tokenize_str("a,\nab,") if self.letters_apart else []
+        #: Whether marks, line breaks and letters are split from each other; then lines encode on their own.
+        self.lines_apart = [piece for piece, _ in lines[-2:]] == ["ab", ","] and all(end <= 2 or start >= 2 for _, (start, end) in lines)
+        self.line_break = self.encoded("\n")
 
     def encoded(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        parts = LATIN_WORD.fullmatch(word) if self.letters_apart else None
+        after_line = word[0] == "\n"
+        parts = LATIN_WORD.fullmatch(word, after_line) if self.letters_apart else None
         if not parts:
-            ids = self.encoded(" " + word)
+            ids = self.encoded(word if after_line else " " + word)
         elif marks := parts[2]:
             if marks not in self.marks:
                 self.marks[marks] = self.encoded(marks)
-            ids = self[parts[1]] + self.marks[marks]
+            ids = self[word[: -len(marks)]] + self.marks[marks]
+        elif after_line and not self.lead:
+            ids = self.line_break + self[parts[1]]
         else:
-            form = self.normalizer.normalize_str(word) if self.normalizer else word
+            form = self.normalizer.normalize_str(parts[1]) if self.normalizer else parts[1]
             if form.isalpha():
                 symbols = form if form.isascii() else form.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-                ids = array("I", [token.id for token in self.model.tokenize(self.lead + symbols)]).tobytes()
+                tokens = self.model.tokenize(symbols if after_line else self.lead + symbols)
+                ids = array("I", [token.id for token in tokens]).tobytes()
+                ids = self.line_break + ids if after_line else ids
             else:
-                ids = self.encoded(" " + word)
+                ids = self.encoded(word if after_line else " " + word)
         self[word] = ids
         return ids
 
@@ -72,12 +85,26 @@ class WordTokenizer:
         self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
         self.after_space = WordIds(self.tokenizer)
 
+    def words(self, text: str) -> list[str]:
+        """The parts of ``text`` that encode on their own: its start, then words that follow a space or line break."""
+        if self.added.search(text):
+            return [text]
+        if not self.after_space.lines_apart:
+            return WORD_BREAK.split(text)
+        if " ".join(text.split()) == text.replace("\n", " "):  # each white space stands alone, so plain splitting will do
+            return text.replace("\n", " \n").split(" ")
+        first, *lines = LINE_BREAK.split(text)
+        words = WORD_BREAK.split(first)
+        for line in lines:
+            words += WORD_BREAK.split("\n" + line)
+        return words
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers; null encodes as empty."""
         known = self.after_space
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        pieces = [[text] if text and self.added.search(text) else WORD_BREAK.split(text or "") for text in texts]
+        pieces = [self.words(text or "") for text in texts]
         firsts = [known.encoded(words.pop(0)) for words in pieces]
         return [first + b"".join(map(known.__getitem__, words)) for first, words in zip(firsts, pieces)]
 
