@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import contamination, jaccard, language, line_spread, packing, queries
-from marketlens.llm.storage import stored
+from marketlens.llm.storage import stored, stored_alone
 
 #: Lines up to this length go before near duplicates are grouped, longer ones after. Near copies from many sources share
 #: their long lines, and would be left as unlike fragments if those went first.
@@ -41,14 +41,17 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, without lines that many sources still carry."""
+    return _without_spread_lines(stored_alone(lambda: _single(docs), "single-documents"))
+
+
+def _single(docs: DataFrame) -> DataFrame:
     rows = _numbered(docs)
     groups = jaccard.similar_documents(rows.select(F.col("number").alias("doc_id"), "document.text"))
     doc_id = F.col("document.doc_id")
     places = rows.select("number", F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "number").alias("place"))
     first = groups.select(F.col("doc_id").alias("number"), "component_id").join(places, "number")
     first = first.groupBy("component_id").agg(F.min("place").alias("first")).select("first.number")
-    single = rows.join(first, "number", "left_semi").select("document.*")
-    return _without_spread_lines(stored(single, "single-documents"))
+    return rows.join(first, "number", "left_semi").select("document.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -78,5 +81,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``tables_dir``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs = stored_alone(lambda: stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs

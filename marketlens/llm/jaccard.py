@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import bound_batches, stored
+from .storage import bound_batches, stored, stored_alone
 from .wordgrams import SPACE_SEPARATED, bounded_slices, mixed, shingle_sets, words_of
 
 #: N-grams known to be frequent, at most; the table goes to every task. Others count as rare: slower, never wrong.
@@ -42,7 +42,10 @@ _ORDERS = [np.uint64(0), np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98
 
 
 def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent n-grams in ascending order, and how many documents have each."""
+    """The most frequent n-grams in ascending order, and how many documents have each.
+
+    A histogram of the counts, by steps of an eighth of a power of two, first tells from which count on they are few enough.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -64,7 +67,15 @@ def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
             yield frequent()
 
     counts = docs.select("text").mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
-    top = counts.orderBy(F.desc("times"), "gram").limit(FREQUENT).toPandas()
+    steps = F.floor(8 * F.log2("times"))
+    counts = stored(counts.withColumn("step", steps), "shingle-counts")
+    least, room = 1 << 62, FREQUENT
+    for row in counts.groupBy("step").count().orderBy(F.desc("step")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["step"]
+    top = counts.where(F.col("step") >= least).toPandas()
     grams, times = top["gram"].to_numpy(np.int64).view(np.uint64), top["times"].to_numpy(np.int64)
     ascending = np.argsort(grams)
     return grams[ascending], times[ascending]
@@ -130,7 +141,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     overlaps = stored(
         shared.groupBy("node", "n").agg(F.collect_list("gram").alias("grams")), "shared-prefixes"
     )
-    verify = lambda pairs: _verified(pairs, overlaps, sets, docs, percent, words, prefix_of)
+    verify = lambda pairs: stored_alone(lambda: _verified(pairs, overlaps, sets, docs, percent, words, prefix_of), "similar")
 
     tested = _led_pairs(shared.withColumn("component", F.col("node")), LEADERS)
     links = verify(tested)
@@ -225,4 +236,4 @@ def _verified(pairs, overlaps, sets, docs, percent, words, prefix_of) -> DataFra
     one, other = sides(full, "node", "grams")
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     alike = common * 100 >= (F.col("n_a") + F.col("n_b") - common) * percent
-    return stored(pairs.join(one, "a").join(other, "b").where(alike).select("a", "b"), "similar")
+    return pairs.join(one, "a").join(other, "b").where(alike).select("a", "b")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +35,32 @@ SHORT_TEXT_BITS = 100.0
 
 @dataclass
 class LanguageModel:
-    """Code lengths in bits: ``bits[context and symbol, language]``. ``symbols`` maps bytes; rare ones share symbol 0.
+    """Contexts seen in each language. ``symbols`` maps bytes; rare ones share symbol 0.
 
+    ``counts`` has, for each language, the contexts with their next symbol as numbers, and how often each occurred.
     ``usual`` is the mean code length of a letter byte of each language's own texts, coded as if it had not been counted.
     """
 
     languages: list[str]
     symbols: np.ndarray
-    bits: np.ndarray
+    counts: list[tuple[np.ndarray, np.ndarray]]
     usual: np.ndarray
 
+    @cached_property
+    def bits(self) -> np.ndarray:
+        """Code lengths, ``bits[context and symbol, language]``. Worked out by each worker, so only ``counts`` are sent."""
+        shape = (int(self.symbols.max()) + 1,) * (ORDER + 1)
+        bits = np.zeros((np.prod(shape), len(self.languages)), dtype=np.float32)
+        for k, counts in enumerate(self.counts):
+            bits[:, k] = -np.log2(_probabilities(_dense(*counts, shape)).ravel())
+        return bits
+
+
+def _dense(codes: np.ndarray, n: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    counts = np.zeros(np.prod(shape))
+    counts[codes] = n
+    return counts.reshape(shape)
+
 
 def _codes(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Each byte with the three before it in its text as one number; before the start all are symbol 0."""
@@ -103,18 +120,17 @@ def fit(docs: DataFrame, per_language: int = 2000, alphabet: int = 40) -> Langua
 
     counted = sample.mapInArrow(contexts_seen, "lang string, code long, n long").groupBy("lang", "code")
     table = counted.agg(F.sum("n").alias("n")).toPandas()
-    size, languages = len(frequent) + 1, sorted(table["lang"].unique())
-    bits, usual = np.zeros((size ** (ORDER + 1), len(languages)), dtype=np.float32), np.zeros(len(languages))
+    size, languages = int(symbols.max()) + 1, sorted(table["lang"].unique())
+    counts, usual = [], np.zeros(len(languages))
     for k, lang in enumerate(languages):
         own = table[table["lang"] == lang]
-        counts = np.zeros(size ** (ORDER + 1))
-        counts[own["code"]] = own["n"]
-        bits[:, k] = -np.log2(_probabilities(counts.reshape((size,) * (ORDER + 1))).ravel())
-        own_bits = -np.log2(_probabilities(counts.reshape((size,) * (ORDER + 1)), 1).ravel()[own["code"]])
-        last = own["code"].to_numpy() % size
-        n = own["n"].to_numpy() * np.isin(last, symbols[LETTERS])
+        codes, n = own["code"].to_numpy(), own["n"].to_numpy()
+        counts.append((codes.astype(np.int32), n))
+        own_bits = -np.log2(_probabilities(_dense(codes, n, (size,) * (ORDER + 1)), 1).ravel()[codes])
+        last = codes % size
+        n = n * np.isin(last, symbols[LETTERS])
         usual[k] = (n @ own_bits + n[last == 0].sum() * _rare_bits(symbols)) / max(n.sum(), 1)
-    return LanguageModel(languages, symbols, bits, usual)
+    return LanguageModel(languages, symbols, counts, usual)
 
 
 def _probabilities(counts: np.ndarray, uncounted: int = 0) -> np.ndarray:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import new_run_dir
@@ -10,6 +13,9 @@ from marketlens.session import new_run_dir
 #: Bytes of rows handed to a Python worker at a time; buffers on both sides of the exchange grow with it.
 BATCH_BYTES = 8 << 20
 
+#: Folders written since the innermost ``stored_alone`` began; None outside of one.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
+
 
 def bound_batches(spark: SparkSession) -> None:
     """Hand rows to Python workers in small batches, so that long texts do not add up in an executor's memory."""
@@ -24,4 +30,25 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     bound_batches(rows.sparkSession)
     path = new_run_dir(rows.sparkSession, label)
     rows.write.parquet(path)
+    if (folders := _on_the_way.get()) is not None:
+        folders.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_alone(make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the rows that ``make()`` returns, then remove the tables that it stored on the way.
+
+    Nothing but the result may be read afterwards of what ``make`` stored. If it fails, its tables stay.
+    """
+    folders: list[str] = []
+    outer = _on_the_way.set(folders)
+    try:
+        rows = make()
+    finally:
+        _on_the_way.reset(outer)
+    result = stored(rows, label)
+    context = rows.sparkSession.sparkContext
+    for folder in folders:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    return result
