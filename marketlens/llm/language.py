@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ FOREIGN_EXCESS = 3.0
 SHORT_TEXT_BITS = 100.0
 
 
-@dataclass
+@dataclass(eq=False)
 class LanguageModel:
     """Contexts seen in each language. ``symbols`` maps bytes; rare ones share symbol 0.
 
@@ -46,18 +46,22 @@ class LanguageModel:
     counts: list[tuple[np.ndarray, np.ndarray]]
     usual: np.ndarray
 
-    @cached_property
-    def bits(self) -> np.ndarray:
-        """Code lengths, ``bits[context and symbol, language]``. Worked out by each worker, so only ``counts`` are sent."""
-        shape = (int(self.symbols.max()) + 1,) * (ORDER + 1)
-        bits = np.zeros((np.prod(shape), len(self.languages)), dtype=np.float32)
-        for k, counts in enumerate(self.counts):
-            bits[:, k] = -np.log2(_probabilities(_dense(*counts, shape)).ravel())
-        return bits
+
+@lru_cache(maxsize=1)
+def code_lengths(model: LanguageModel) -> np.ndarray:
+    """Code lengths in bits, by context and symbol (rows) and language. Each worker makes the table of its last model itself."""
+    shape = (int(model.symbols.max()) + 1,) * (ORDER + 1)
+    bits = np.zeros((*shape, len(model.languages)), dtype=np.float32)
+    for k, seen in enumerate(model.counts):
+        counts = _dense(*seen, shape)
+        shorter = _probabilities(counts.sum(axis=0))
+        for first, after in enumerate(counts):
+            bits[first, ..., k] = -np.log2(_escaped(after, shorter))
+    return bits.reshape(-1, len(model.languages))
 
 
 def _dense(codes: np.ndarray, n: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
-    counts = np.zeros(np.prod(shape))
+    counts = np.zeros(np.prod(shape), dtype=np.int32 if n.sum() < 1 << 31 else np.int64)
     counts[codes] = n
     return counts.reshape(shape)
 
@@ -140,6 +144,11 @@ def _probabilities(counts: np.ndarray, uncounted: int = 0) -> np.ndarray:
     symbols not seen mean nothing then.
     """
     shorter = _probabilities(counts.sum(axis=0), uncounted) if counts.ndim > 1 else np.full(counts.shape, 1 / len(counts))
+    return _escaped(counts, shorter, uncounted)
+
+
+def _escaped(counts: np.ndarray, shorter: np.ndarray, uncounted: int = 0) -> np.ndarray:
+    """How likely each symbol is after each context; those not seen there are as likely as after the ``shorter`` context."""
     total, distinct = counts.sum(axis=-1, keepdims=True), (counts > 0).sum(axis=-1, keepdims=True)
     if uncounted:
         total, distinct, counts = total - 1, distinct - (counts == 1), np.maximum(counts - 1, 0)
@@ -165,12 +174,13 @@ def language_of(model: LanguageModel, text: str = "text"):
     @F.arrow_udf("struct<lang: string, score: double, excess: double>")
     def predict(texts: pa.Array) -> pa.Array:
         learned = shared.value
+        table = code_lengths(learned)
         best, score, excess = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts)), np.zeros(len(texts))
         for at, some in bounded_slices(texts, 1 << 20):
             data, offsets = text_bytes(some)
             filled = np.flatnonzero(np.diff(offsets))
             if len(filled):
-                bits = learned.bits[_codes(data, offsets, learned.symbols)]
+                bits = table[_codes(data, offsets, learned.symbols)]
                 lengths = np.add.reduceat(bits, offsets[filled], axis=0, dtype=np.float64)
                 best[at + filled] = lengths.argmin(axis=1)
                 score[at + filled] = 1 / np.exp2(lengths.min(axis=1, keepdims=True) - lengths).sum(axis=1)
