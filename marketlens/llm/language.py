@@ -176,7 +176,7 @@ def language_of(model: LanguageModel, text: str = "text"):
         learned = shared.value
         table = code_lengths(learned)
         best, score, excess = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts)), np.zeros(len(texts))
-        for at, some in bounded_slices(texts, 1 << 20):
+        for at, some in bounded_slices(texts, 1 << 18):
             data, offsets = text_bytes(some)
             filled = np.flatnonzero(np.diff(offsets))
             if len(filled):

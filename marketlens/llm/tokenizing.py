@@ -17,7 +17,7 @@ WORD_BREAK = re.compile(r" (?<=\S )(?=\S)")
 LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
 
 #: Words remembered by each Python worker before it starts afresh; about 200 bytes each.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 
 #: A word of Latin letters, and the ASCII marks that close it. Without U+0130, whose lower case has two characters, and
