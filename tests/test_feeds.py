@@ -15,6 +15,8 @@ import pytest
 
 from marketlens.operators import messages as msg
 from marketlens.plans import feeds
+from marketlens.sources.tables import read_table
+from marketlens.streaming import jobs
 from tests.compare import normalised
 
 TIME_FORMAT = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$")
@@ -171,3 +173,10 @@ def test_encoded_records_round_trip(spark, tables_dir):
     keys = {bytes(r.key) if r.key is not None else None for r in records.select("key").collect()}
     syms = {s.encode("utf-8") if s is not None else None for (s,) in rows.select("symbol").collect()}
     assert keys == syms
+
+
+def test_event_times_are_parsed_once_a_row(spark, tables_dir):
+    """Filters and columns that use a tick's time read it; each copy of the parsing would cost as much as the first."""
+    ticks = jobs.timed_in_time_ticks(read_table(spark, tables_dir, "tick_messages")).select("symbol", "ts", "minute", "close")
+    plan = ticks._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("gettimestamp") == 1
