@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from collections.abc import Iterator
@@ -29,11 +30,21 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_SYMBOLS = {byte: 0x100 + k for k, byte in enumerate(sorted(set(range(256)).difference(_PRINTABLE)))}
 
 
+def _only_lowers(normalizer) -> bool:
+    """Whether all that the normalizer does to a word of composed Latin letters is to put it in lower case."""
+    steps = json.loads(normalizer.__getstate__()) if normalizer else {}
+    steps = steps.get("normalizers", [steps])
+    others = [step for step in steps if step.get("type") not in ("NFC", "Lowercase")]
+    return {"type": "Lowercase"} in steps and all(
+        step.get("type") == "Replace" and step["pattern"] == {"Regex": r"\s+"} for step in others)
+
+
 class WordIds(dict):
     """Ids of words that follow a space, worked out when first asked for. Words that follow a line break start with it."""
 
     def __init__(self, tokenizer):
         self.tokenizer, self.model, self.normalizer = tokenizer, tokenizer.model, tokenizer.normalizer
+        self.only_lowers = _only_lowers(self.normalizer)
         self.marks: dict[str, bytes] = {"": b""}
         split = tokenizer.pre_tokenizer.pre_tokenize_str(" ab,") if tokenizer.pre_tokenizer else []
         #: Whether letters are split from marks; then a word of letters goes straight to the vocabulary's merges.
@@ -59,8 +70,13 @@ class WordIds(dict):
         elif after_line and not self.lead:
             ids = self.line_break + self[parts[1]]
         else:
-            form = self.normalizer.normalize_str(parts[1]) if self.normalizer else parts[1]
-            if form.isalpha():
+            if self.only_lowers:
+                form = parts[1].lower()
+            else:
+                form = self.normalizer.normalize_str(parts[1]) if self.normalizer else parts[1]
+            if self.only_lowers and form != word and not after_line:
+                ids = self[form]
+            elif form.isalpha():
                 symbols = form if form.isascii() else form.encode().decode("latin-1").translate(BYTE_SYMBOLS)
                 tokens = self.model.tokenize(symbols if after_line else self.lead + symbols)
                 ids = array("I", [token.id for token in tokens]).tobytes()
