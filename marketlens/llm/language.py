@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import bound_batches
+from .storage import bound_batches, held_alone
 from .wordgrams import bounded_slices, text_bytes
 
 ORDER = 3
@@ -47,7 +46,7 @@ class LanguageModel:
     usual: np.ndarray
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def code_lengths(model: LanguageModel) -> np.ndarray:
     """Code lengths in bits, by context and symbol (rows) and language. Each worker makes the table of its last model itself."""
     shape = (int(model.symbols.max()) + 1,) * (ORDER + 1)

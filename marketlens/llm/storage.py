@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,26 @@ BATCH_BYTES = 8 << 20
 _on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
 
 
+#: The one large table that this process keeps: which function made it, from what, and the table.
+_held: list[tuple[Callable, Any, Any]] = []
+
+
+def held_alone(make: Callable[[Any], Any]) -> Callable[[Any], Any]:
+    """Keep what ``make`` returned last, until any function marked like this is called for something else.
+
+    Python workers live on from job to job. Without this, each would keep the tables of all jobs that it ever ran.
+    """
+
+    @wraps(make)
+    def held(source: Any) -> Any:
+        if not (_held and _held[0][0] is make and (_held[0][1] is source or _held[0][1] == source)):
+            _held.clear()
+            _held.append((make, source, make(source)))
+        return _held[0][2]
+
+    return held
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Hand rows to Python workers in small batches, so that long texts do not add up in an executor's memory."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))

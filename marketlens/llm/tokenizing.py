@@ -6,10 +6,11 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 
+from .storage import held_alone
+
 #: A single space between two visible characters. Tokenizers that split words at white space never merge across it,
 #: so the texts on both sides encode on their own, the right one with its space.
 WORD_BREAK = re.compile(r" (?<=\S )(?=\S)")
@@ -125,7 +126,7 @@ class WordTokenizer:
         return [first + b"".join(map(known.__getitem__, words)) for first, words in zip(firsts, pieces)]
 
 
-@lru_cache(maxsize=2)
+@held_alone
 def word_tokenizer(definition: str) -> WordTokenizer:
     """The worker's tokenizer, kept from task to task."""
     return WordTokenizer(definition)
