@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import bound_batches, stored, stored_alone
+from .storage import bound_batches, let_go, stored, stored_alone
 from .wordgrams import SPACE_SEPARATED, bounded_slices, mixed, shingle_sets, words_of
 
 #: N-grams known to be frequent, at most; the table goes to every task. Others count as rare: slower, never wrong.
@@ -35,6 +35,9 @@ FREQUENT = 200_000
 #: Documents of one task that must share an n-gram for it to be reported as perhaps frequent.
 LOCALLY_FREQUENT = 2
 
+#: Bytes of text whose n-grams are worked out at once; the arrays for it take over fifty times as much.
+TEXT_AT_ONCE = 1 << 18
+
 #: Leaders of a bucket at first, and among the nodes that are still in different groups after that.
 LEADERS = 3
 MORE_LEADERS = 16
@@ -48,6 +51,7 @@ def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         held, size = [], 0
 
         def frequent() -> pa.RecordBatch:
@@ -56,7 +60,7 @@ def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
             return pa.RecordBatch.from_pydict({"gram": grams[often].view(np.int64), "times": times[often]})
 
         for batch in batches:
-            for _, texts in bounded_slices(batch.column("text")):
+            for _, texts in bounded_slices(batch.column("text"), TEXT_AT_ONCE):
                 for grams in shingle_sets(words_of(texts, SPACE_SEPARATED), words):
                     held.append(grams)
                     size += len(grams)
@@ -99,8 +103,9 @@ def _with_sets(rows: DataFrame, kept: str, words: int, columns: dict) -> DataFra
     names = [part.split()[0] for part in kept.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
-            for first, texts in bounded_slices(batch.column("text")):
+            for first, texts in bounded_slices(batch.column("text"), TEXT_AT_ONCE):
                 sets = list(shingle_sets(words_of(texts, SPACE_SEPARATED), words))
                 made = [pa.array([make(grams) for grams in sets], kind) for make, kind, _ in columns.values()]
                 same = [batch.column(name).slice(first, len(texts)) for name in names]

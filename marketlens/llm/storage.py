@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 from contextvars import ContextVar
 from functools import wraps
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import new_run_dir
@@ -23,6 +25,17 @@ _on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=Non
 _held: list[tuple[Callable, Any, Any]] = []
 
 
+def let_go() -> None:
+    """Drop the table that this process keeps, and give back what memory it no longer uses.
+
+    Allocators keep freed memory for later. In a Python worker that memory is missing to the rest of its executor.
+    """
+    _held.clear()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only where the C library is glibc
+        trim(0)
+
+
 def held_alone(make: Callable[[Any], Any]) -> Callable[[Any], Any]:
     """Keep what ``make`` returned last, until any function marked like this is called for something else.
 
@@ -32,7 +45,7 @@ def held_alone(make: Callable[[Any], Any]) -> Callable[[Any], Any]:
     @wraps(make)
     def held(source: Any) -> Any:
         if not (_held and _held[0][0] is make and (_held[0][1] is source or _held[0][1] == source)):
-            _held.clear()
+            let_go()
             _held.append((make, source, make(source)))
         return _held[0][2]
 
