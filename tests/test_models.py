@@ -137,3 +137,11 @@ def test_scaling_stats_match_pandas(spark, split_rows, split_pdf):
             assert math.isclose(r.mean, col.mean(), rel_tol=1e-9, abs_tol=1e-9)
         if len(col) > 1:
             assert math.isclose(r.stddev, col.std(ddof=1), rel_tol=1e-7, abs_tol=1e-9)
+
+
+def test_names_of_statistics_are_worked_out_once(spark, monkeypatch):
+    rows = spark.createDataFrame([("A", 1.0, 2.0)], "symbol string, x double, y double")
+    stats, made, calls = models.sufficient_stats(rows, ["x"], "y"), models.stat_columns, []
+    monkeypatch.setattr(models, "stat_columns", lambda *names: calls.append(names) or made(*names))
+    models.solved_models(stats, 1)
+    assert len(calls) == 1
