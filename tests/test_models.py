@@ -145,3 +145,9 @@ def test_names_of_statistics_are_worked_out_once(spark, monkeypatch):
     monkeypatch.setattr(models, "stat_columns", lambda *names: calls.append(names) or made(*names))
     models.solved_models(stats, 1)
     assert len(calls) == 1
+
+
+def test_latest_forecast_fits_the_linear_models_once(spark, small_dir, monkeypatch):
+    fit, calls = models.fit_least_squares, []
+    monkeypatch.setattr(models, "fit_least_squares", lambda *args, **more: calls.append(args) or fit(*args, **more))
+    assert forecasting.forecast_latest(spark, small_dir).count() > 0 and len(calls) == 1
