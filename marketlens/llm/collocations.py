@@ -11,13 +11,14 @@ from __future__ import annotations
 import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import bound_batches, let_go, stored
 from .transducers import CountTransducer, union
 from .wordgrams import _LOWER, _RADIX, bounded_slices, mixed, text_bytes, words_of
 
@@ -37,6 +38,12 @@ _WORD_BYTES[[0x20, 0x09]] = False
 #: more through, which costs time but no result.
 _FILTER_BITS = 20
 
+#: Bytes of text whose words are hashed at once; the arrays for it take over fifty times as much.
+TEXT_AT_ONCE = 1 << 18
+
+#: Hashes that a task gathers before it counts them.
+HASHES_AT_ONCE = 1 << 21
+
 #: Bytes of a phrase's beginning by which automata are split.
 RANGE_BYTES = 3
 
@@ -55,16 +62,18 @@ class _Sequences:
     """Hashes of the word sequences in a slice of texts, told apart by language."""
 
     def __init__(self, texts: pa.Array, langs: pa.Array):
-        self.data, _ = text_bytes(texts)
-        words = words_of(texts, _WORD_BYTES)
-        self.starts, self.ends = words.starts, words.ends
-        self.doc = np.repeat(np.arange(len(texts)), np.diff(words.first))
+        self.data, offsets = text_bytes(texts)
+        runs = [(offsets[first], words_of(run, _WORD_BYTES)) for first, run in bounded_slices(texts, TEXT_AT_ONCE)]
+        self.starts = np.concatenate([words.starts + offset for offset, words in runs])
+        self.ends = np.concatenate([words.ends + offset for offset, words in runs])
+        hashes = np.concatenate([words.hashes for _, words in runs])
+        self.doc = np.repeat(np.arange(len(texts)), np.concatenate([np.diff(words.first) for _, words in runs]))
         # Rises with every end of a piece and of a text.
-        self.piece = np.cumsum(_ENDS[self.data])[words.starts] + self.doc if len(words.starts) else self.doc
+        self.piece = np.searchsorted(np.flatnonzero(_ENDS[self.data]), self.starts) + self.doc
         self.langs = langs.fill_null("und").dictionary_encode()
         keys = np.array([_language_key(lang) for lang in self.langs.dictionary.to_pylist()], dtype=np.uint64)
         with np.errstate(over="ignore"):
-            self.words = mixed(words.hashes + keys[self.langs.indices.to_numpy()[self.doc]]) if len(keys) else words.hashes
+            self.words = mixed(hashes + keys[self.langs.indices.to_numpy()[self.doc]])
 
     def likely(self, filters: Sequence[np.ndarray], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each size up to ``longest``, the hashes of the words from each word on, and which of them may be frequent.
@@ -110,20 +119,19 @@ def _filter(counts: DataFrame, times: int) -> np.ndarray:
     return bits.view(np.uint64)
 
 
-def _hash_counts(hashes: np.ndarray) -> pa.RecordBatch:
-    # Half of a hash is enough for a filter: hashes that share it can only be let through together.
-    found, times = np.unique((hashes >> np.uint64(32)).astype(np.uint32), return_counts=True)
+def _hash_counts(hashes: list[np.ndarray]) -> pa.RecordBatch:
+    found, times = np.unique(np.concatenate(hashes), return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(found.view(np.int32)), pa.array(times, pa.int64())], ["hash", "times"])
 
 
 def _automata(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
     """A task's counts as automata, one for each language and range."""
     for lang, phrases in counts.items():
-        ranges = defaultdict(list)
-        for phrase, count in phrases.items():
-            ranges[phrase[:RANGE_BYTES]].append((phrase, count))
-        data = [CountTransducer.build(sorted((tuple(phrase.split()), count) for phrase, count in own)).dumps() for own in ranges.values()]
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(data), pa.string()), pa.array(list(ranges), pa.binary()), pa.array(data, pa.binary())],
+        ranges, data = [], []
+        for beginning, own in groupby(sorted(phrases), key=lambda phrase: phrase[:RANGE_BYTES]):
+            ranges.append(beginning)
+            data.append(CountTransducer.build(sorted((tuple(phrase.split()), phrases[phrase]) for phrase in own)).dumps())
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(data), pa.string()), pa.array(ranges, pa.binary()), pa.array(data, pa.binary())],
                                          ["lang", "range", "automaton"])
 
 
@@ -132,19 +140,29 @@ def phrase_counts(docs: DataFrame, times: int) -> DataFrame:
 
     The empty phrase counts all words of a language. Single words are held if they may be part of a longer phrase.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
 
     filters: list[np.ndarray] = []
     for size in range(1, HASHED + 1):
 
         def hashed(batches: Iterator[pa.RecordBatch], size: int = size, filters: tuple = tuple(filters)) -> Iterator[pa.RecordBatch]:
+            let_go()
+            held: list[np.ndarray] = []
             for found in _slices(batches):
                 *_, (hashes, kept) = found.likely(filters, size)
-                yield _hash_counts(hashes[kept])
+                # Half of a hash is enough for a filter: hashes that share it can only be let through together.
+                held.append((hashes[kept] >> np.uint64(32)).astype(np.uint32))
+                if sum(map(len, held)) > HASHES_AT_ONCE:
+                    yield _hash_counts(held)
+                    held.clear()
+            if held:
+                yield _hash_counts(held)
 
         filters.append(_filter(texts.mapInArrow(hashed, "hash int, times long"), times))
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         counts: dict[str, Counter] = defaultdict(Counter)
         for found in _slices(batches):
             langs = found.langs.dictionary.to_pylist()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from marketlens.llm import collocations as module
@@ -92,3 +94,14 @@ def test_long_texts_and_empty_tables(spark):
     long = [("en", "to be or not " * 300_000)]
     got = collocations(spark.createDataFrame(long, "lang string, text string"), 100).collect()
     assert sorted(map(tuple, got)) == brute_collocations(long, 100, 2000)
+
+
+def test_hashing_texts_takes_little_memory():
+    texts = pa.array(["understanding international collocations. " * 50] * 900)
+    tracemalloc.start()
+    try:
+        found = module._Sequences(texts, pa.array(["en"] * 900))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found.words) == 900 * 150 and peak < 20 * texts.nbytes
