@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import contamination, jaccard, language, line_spread, packing, queries
-from marketlens.llm.storage import stored, stored_alone
+from marketlens.llm.storage import DENSE, stored, stored_alone
 
 #: Lines up to this length go before near duplicates are grouped, longer ones after. Near copies from many sources share
 #: their long lines, and would be left as unlike fragments if those went first.
@@ -24,7 +24,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """Each row as ``document`` with its own ``number``: ids may be missing or repeated, so they can't tell rows apart."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")), "numbered")
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document"))
+    return stored(numbered, "numbered", DENSE)
 
 
 def _without_spread_lines(docs: DataFrame, max_characters: int | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, without lines that many sources still carry."""
-    return _without_spread_lines(stored_alone(lambda: _single(docs), "single-documents"))
+    return _without_spread_lines(stored_alone(lambda: _single(docs), "single-documents", DENSE))
 
 
 def _single(docs: DataFrame) -> DataFrame:
@@ -81,5 +82,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``tables_dir``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored_alone(lambda: stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs = stored_alone(lambda: stage(spark, docs, tables_dir), name.replace(" ", "-"), DENSE)
     return docs

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import DENSE, stored
 from .tokenizing import encoded_batches
 
 #: Rows of the placement table up to which it is sent to every executor; beyond, it is joined by shuffle.
@@ -129,6 +129,7 @@ def packed(pieces: DataFrame, capacity: Capacity) -> DataFrame:
             F.monotonically_increasing_id().alias("at"),
         ),
         "pieces",
+        DENSE,
     )
     counts = rows.groupBy("length", "part").count()
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -17,6 +17,9 @@ from marketlens.session import new_run_dir
 #: Bytes of rows handed to a Python worker at a time; buffers on both sides of the exchange grow with it.
 BATCH_BYTES = 8 << 20
 
+#: Compression for tables of whole texts or their tokens. They take a third less room than with Spark's usual one.
+DENSE = "zstd"
+
 #: Folders written since the innermost ``stored_alone`` began; None outside of one.
 _on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
 
@@ -57,20 +60,20 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` once as Parquet under ``spark.checkpoint.dir`` and read them back.
 
-    Later steps start from the files, so a lost executor costs no earlier step.
+    Later steps start from the files, so a lost executor costs no earlier step. Without a ``compression``, the session's counts.
     """
     bound_batches(rows.sparkSession)
     path = new_run_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     if (folders := _on_the_way.get()) is not None:
         folders.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stored_alone(make: Callable[[], DataFrame], label: str) -> DataFrame:
+def stored_alone(make: Callable[[], DataFrame], label: str, compression: str | None = None) -> DataFrame:
     """Store the rows that ``make()`` returns, then remove the tables that it stored on the way.
 
     Nothing but the result may be read afterwards of what ``make`` stored. If it fails, its tables stay.
@@ -81,7 +84,7 @@ def stored_alone(make: Callable[[], DataFrame], label: str) -> DataFrame:
         rows = make()
     finally:
         _on_the_way.reset(outer)
-    result = stored(rows, label)
+    result = stored(rows, label, compression)
     context = rows.sparkSession.sparkContext
     for folder in folders:
         path = context._jvm.org.apache.hadoop.fs.Path(folder)

@@ -133,9 +133,9 @@ def word_tokenizer(definition: str) -> WordTokenizer:
 
 
 def encoded_batches(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int, most_characters: int = 4 << 20
+    batches: Iterator[pa.RecordBatch], definition: str, end_id: int, most_characters: int = 1 << 19
 ) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """Document ids and their token ids, each document closed by ``end_id``, for a few megabytes of text at a time."""
+    """Document ids and their token ids, each document closed by ``end_id``, for half a megabyte of text at a time."""
     encoder, end = word_tokenizer(definition), array("I", [end_id]).tobytes()
     for batch in batches:
         texts = batch.column("text").to_pylist()
